@@ -52,3 +52,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy.
+
+    A reliable checkpoint survives the loss of executors, unlike a local one.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -246,3 +246,8 @@ def sheet_layout_report(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce("_n", F.lit(0)).cast("bigint").alias("data_rows"),
         )
     )
+
+
+def clean_sheet_rosters(spark, root): raise NotImplementedError
+def missing_series_files(spark, root): raise NotImplementedError
+def learn_header_field_roles(spark, root): raise NotImplementedError

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from rollbook.functions import dates, numeric, text
 from rollbook.operators import lookup
 from rollbook.operators.ordinals import dense_ordinal
+from rollbook.session import cut_lineage, fresh_dir
+from rollbook.sinks import files
 from rollbook.sources.tables import REGISTER_TEXT_COLUMNS, read_table
 
 KEY = ["source", "row_idx"]
@@ -148,13 +150,43 @@ def register_rows(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- queries
 
 
-def clean_visit_register(spark: SparkSession, root: str) -> DataFrame:
-    """Clean roster columns of every resolvable data line (see ``canonical_roster``)."""
-    return clean_roster(spark, root).select(
-        "source", "row_idx", "national_id", "name", "sex_code", "age_years", "village_id", "district_id"
+CLEAN_COLUMNS = ["source", "row_idx", "national_id", "name", "sex_code", "age_years", "village_id", "district_id"]
+
+
+def source_counts(roster: DataFrame) -> DataFrame:
+    """Per source: data lines read, kept (village resolved) and rejected."""
+    return roster.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count("village_id").alias("kept"),
+        F.count_if(F.col("village_id").isNull()).alias("rejected"),
     )
 
 
+def write_clean_run(spark: SparkSession, roster: DataFrame, out: str) -> DataFrame:
+    """Write one cleaning run: the clean roster and the rejects partitioned by source, and counts.
+
+    The typed roster is materialised once (a reliable checkpoint in the shared
+    folder), so the three outputs do not each recompute the cleaning.  Dynamic
+    partition overwrite replaces only the sources present in this run, so
+    re-cleaning some files leaves the other files' rows in place.
+    """
+    staged = cut_lineage(roster)
+    kept, rejected = split_resolved(staged)
+    files.write_partitioned(kept, f"{out}/clean")
+    files.write_partitioned(rejected, f"{out}/rejected")
+    files.write_partitioned(source_counts(staged), f"{out}/counts")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def clean_visit_register(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the whole register into ``out`` (clean, rejected, counts) and return the clean rows.
+
+    ``out`` defaults to a new folder under the shared scratch folder.
+    """
+    out = out or fresh_dir(spark, "clean_visit_register")
+    return write_clean_run(spark, canonical_roster(spark, root), out).select(*CLEAN_COLUMNS)
+
+
 def normalize_national_ids(spark: SparkSession, root: str) -> DataFrame:
     """Each raw ID reduced to its digits (kept as text) and whether it has 16 of them."""
     rows = register_rows(spark, root)
@@ -573,3 +605,24 @@ def sample_rows_for_review(spark: SparkSession, root: str, k: int = 20, seed: in
         .where(F.col("_r2") <= k)
         .select("source", "row_idx", "national_id", "name")
     )
+
+
+def missing_series_files(
+    spark: SparkSession, root: str, program: str = "residents", first: int = 4, last: int = 11
+) -> DataFrame:
+    """Per batch folder of a numbered file series, the expected file numbers that are absent.
+
+    A batch is the source path up to its last '/', a file's number the integer
+    in its name ``DATA <n>.xlsx``.  Only distinct sources are handled, so the
+    work grows with the number of files, not rows; the expected numbers are a
+    fixed small range crossed with the batches.
+    """
+    sources = read_table(spark, root, "visit_register").where(F.col("program") == program).select("source").distinct()
+    found = sources.select(
+        F.regexp_extract("source", r"^(.*)/[^/]*$", 1).alias("batch"),
+        F.regexp_extract("source", r"(?i)/DATA\s*([0-9]+)\.xlsx$", 1).alias("_n"),
+    ).select("batch", F.when(F.col("_n") != "", F.col("_n").try_cast("int")).alias("file_no"))
+    expected = found.select("batch").distinct().select(
+        "batch", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("file_no")
+    )
+    return expected.join(found.where(F.col("file_no").isNotNull()), ["batch", "file_no"], "left_anti")

@@ -1,3 +1,150 @@
-"""(being written)"""
-def link_person_records(spark, root): raise NotImplementedError
-def suggest_village_aliases(spark, root): raise NotImplementedError
+"""Record linkage: persons across rows, and alias suggestions for unknown village names.
+
+Both jobs avoid comparing all pairs.  Persons are the connected components of a
+graph in which each row is joined to its *group keys* (the 16-digit ID, and the
+name with the birth date) rather than to every other row of the group, so a
+group of any size costs one edge per row.  Alias candidates are found through
+shared deletion variants, which are exact for small edit distances, before the
+real edit distance is computed on the few candidate pairs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.functions import dates, text
+from rollbook.operators import lookup
+from rollbook.operators.joins import small_side
+from rollbook.plans import register
+from rollbook.session import cut_lineage
+from rollbook.sources.tables import read_table
+
+# ----------------------------------------------------------------------------- persons
+
+
+def person_keys(rows: DataFrame) -> DataFrame:
+    """Membership edges ``(node, group)``: a row and each key it shares with other rows.
+
+    ``node`` is ``struct(source, row_idx)``; a group is ``i:<16-digit id>`` or
+    ``n:<name>|<birth date>`` (both present).
+    """
+    node = F.struct("source", "row_idx").alias("node")
+    by_id = rows.where(text.is_16_digits("national_id")).select(node, F.concat(F.lit("i:"), "national_id").alias("group"))
+    by_name = rows.where(F.col("name").isNotNull() & F.col("birth_date").isNotNull()).select(
+        node, F.concat(F.lit("n:"), "name", F.lit("|"), F.col("birth_date").cast("string")).alias("group")
+    )
+    return by_id.unionByName(by_name)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+    """``(node, label)``: the least node reachable from each node through shared groups.
+
+    ``nodes`` has a ``node`` column (any orderable type); ``edges`` has ``node`` and
+    ``group``.  Each round sends the least label of a group to its members (two
+    aggregations with map-side combining, so a huge group is reduced in parallel)
+    and then jumps each label to its own label, which roughly halves long chains.
+    Labels only decrease, and the loop stops when a round changes nothing.  The
+    label table is checkpointed to the shared folder every round, which keeps
+    the plan small and survives the loss of executors.
+    """
+    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
+    for _ in range(max_iter):
+        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("_g"))
+        pulled = edges.join(group_min, "group").groupBy("node").agg(F.min("_g").alias("_p"))
+        step = labels.join(pulled, "node", "left").select(
+            "node", F.least("label", F.coalesce("_p", "label")).alias("label")
+        )
+        jumped = (
+            step.alias("a")
+            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
+            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
+        )
+        new = cut_lineage(jumped)
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
+        labels = new
+        if changed.limit(1).count() == 0:
+            return labels
+    raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
+
+
+def link_person_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct register row with the person it belongs to and the size of that person's group.
+
+    Two rows are linked by an equal 16-digit national ID or by an equal name and
+    birth date; persons are the connected components.  ``person`` is the least
+    ``(source, row_idx)`` of the component, as ``source#row_idx``.
+    """
+    rows = register.register_rows(spark, root).select(
+        "source",
+        "row_idx",
+        text.national_id("nik").alias("national_id"),
+        text.normalize_name("patient_name").alias("name"),
+        dates.parse_birth_date("birth_date_text").alias("birth_date"),
+    )
+    nodes = rows.select(F.struct("source", "row_idx").alias("node"))
+    labels = connected_components(nodes, person_keys(rows))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_rows"))
+    return labels.join(sizes, "label").select(
+        F.col("node.source").alias("source"),
+        F.col("node.row_idx").alias("row_idx"),
+        F.concat(F.col("label.source"), F.lit("#"), F.col("label.row_idx").cast("string")).alias("person"),
+        "component_rows",
+    )
+
+
+# ----------------------------------------------------------------------------- village aliases
+
+
+def deletion_variants(key: str, max_distance: int) -> F.Column:
+    """Deletion variants of ``key`` up to ``max_distance`` deletions (0, 1 or 2)."""
+    k = F.col(key)
+    if max_distance <= 0:
+        return F.array(k)
+    d1 = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(k), F.lit(1))),
+        lambda i: F.concat(F.substr(k, F.lit(1), i - 1), F.substr(k, i + 1)),
+    )
+    if max_distance == 1:
+        return F.array_distinct(F.concat(F.array(k), d1))
+    d2 = F.flatten(
+        F.transform(
+            d1,
+            lambda x: F.transform(
+                F.sequence(F.lit(1), F.greatest(F.length(x), F.lit(1))),
+                lambda j: F.concat(F.substr(x, F.lit(1), j - 1), F.substr(x, j + 1)),
+            ),
+        )
+    )
+    return F.array_distinct(F.concat(F.array(k), d1, d2))
+
+
+def nearest_names(queries: DataFrame, names: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each ``query`` key, the ``name`` keys at the least edit distance, when it is <= max_distance.
+
+    If two strings are within edit distance d, deleting at most d characters from
+    each makes them equal, so every such pair shares a deletion variant: joining
+    on variants finds all candidates, and no pair without one is ever compared.
+    """
+    if max_distance > 2:
+        raise ValueError("deletion variants are generated for distances up to 2")
+    qv = queries.select("query", F.explode(deletion_variants("query", max_distance)).alias("v"))
+    nv = small_side(names.select("name", F.explode(deletion_variants("name", max_distance)).alias("v")))
+    pairs = qv.join(nv, "v").select("query", "name").distinct()
+    scored = pairs.select("query", "name", F.levenshtein("query", "name").alias("distance")).where(
+        F.col("distance") <= max_distance
+    )
+    best = scored.groupBy("query").agg(F.min("distance").alias("_min"))
+    return scored.join(best, "query").where(F.col("distance") == F.col("_min")).drop("_min")
+
+
+def suggest_village_aliases(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Official village names nearest (edit distance <= ``max_distance``) to each unmatched name."""
+    unmatched = register.unmatched_village_names(spark, root)
+    official = lookup.prepare_village_dimension(read_table(spark, root, "village_codes")).select(
+        F.col("name_key").alias("name")
+    )
+    near = nearest_names(unmatched.select(F.col("village_key").alias("query")), official, max_distance)
+    return near.join(unmatched, near["query"] == unmatched["village_key"]).select(
+        "village_key", F.col("name").alias("suggestion"), F.col("distance").cast("int").alias("distance"), "rows"
+    )

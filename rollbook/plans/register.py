@@ -175,7 +175,7 @@ def write_clean_run(spark: SparkSession, roster: DataFrame, out: str) -> DataFra
     files.write_partitioned(kept, f"{out}/clean")
     files.write_partitioned(rejected, f"{out}/rejected")
     files.write_partitioned(source_counts(staged), f"{out}/counts")
-    return spark.read.parquet(f"{out}/clean")
+    return files.read_back(spark, f"{out}/clean", kept)
 
 
 def clean_visit_register(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

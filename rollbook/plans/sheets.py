@@ -207,7 +207,7 @@ def clean_headerless_registers(spark: SparkSession, root: str, out: str | None =
     rejected = resolved.where(F.col("village_id").isNull()).withColumn("reject_reason", F.lit("unresolved_village"))
     files.write_partitioned(kept, f"{out}/clean")
     files.write_partitioned(rejected, f"{out}/rejected")
-    return spark.read.parquet(f"{out}/clean").select(*HEADERLESS_COLUMNS)
+    return files.read_back(spark, f"{out}/clean", kept)
 
 
 def union_sheet_rosters(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,11 @@ def read_csv_per_source(spark: SparkSession, path: str, schema: str) -> DataFram
     return r.csv(path)
 
 
+def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Read what was written at ``path`` with the schema of ``like`` (works for empty outputs too)."""
+    return spark.read.schema(like.schema).format(fmt).load(path).select(*like.columns)
+
+
 VERSION_COLUMN = "version"
 
 
@@ -68,7 +73,9 @@ def write_new_version(df: DataFrame, path: str) -> str:
 
 def read_latest_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The most recent committed version of a table written by ``write_new_version``."""
-    df = spark.read.parquet(path)
+    r = spark.read
+    if schema is not None:
+        r = r.schema(f"{schema}, {VERSION_COLUMN} string")
+    df = r.parquet(path)
     latest = df.agg(F.max(VERSION_COLUMN)).first()[0]
-    out = df.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
-    return out
+    return df.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)

@@ -247,6 +247,3 @@ def sheet_layout_report(spark: SparkSession, root: str) -> DataFrame:
         )
     )
 
-
-def clean_sheet_rosters(spark, root): raise NotImplementedError
-def learn_header_field_roles(spark, root): raise NotImplementedError

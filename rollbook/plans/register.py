@@ -52,12 +52,14 @@ ROSTER_COLUMNS = [
 
 
 def distinct_rows(register: DataFrame) -> DataFrame:
-    """One row per (source, row_idx): a file loaded twice contributes its rows once.
+    """Whole-row repeats once: a file loaded twice contributes its rows once.
 
-    Copies of a key are identical, so any copy may be kept.  Spark pre-aggregates
-    on the map side, so a file loaded many times does not multiply the shuffle.
+    Rows sharing (source, row_idx) are whole copies, so this is one row per key.
+    Grouping on every column runs as a hash aggregate with a map-side
+    pre-aggregation, so a file loaded many times does not multiply the shuffle
+    (keeping the first copy per key instead would force a sort-based aggregate).
     """
-    return register.dropDuplicates(KEY)
+    return register.distinct()
 
 
 def is_blank_line(df: DataFrame) -> F.Column:
@@ -153,18 +155,11 @@ def register_rows(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_COLUMNS = ["source", "row_idx", "national_id", "name", "sex_code", "age_years", "village_id", "district_id"]
 
 
-def source_counts(roster: DataFrame) -> DataFrame:
-    """Per source: data lines read, kept (village resolved) and rejected."""
-    return roster.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count("village_id").alias("kept"),
-        F.count_if(F.col("village_id").isNull()).alias("rejected"),
-    )
-
-
 def write_clean_run(spark: SparkSession, roster: DataFrame, out: str) -> DataFrame:
     """Write one cleaning run: the clean roster and the rejects partitioned by source, and counts.
 
+    The counts are taken from what is stored after the write, one row per source.
+
     The typed roster is materialised once (a reliable checkpoint in the shared
     folder), so the three outputs do not each recompute the cleaning.  Dynamic
     partition overwrite replaces only the sources present in this run, so
@@ -174,7 +169,8 @@ def write_clean_run(spark: SparkSession, roster: DataFrame, out: str) -> DataFra
     kept, rejected = split_resolved(staged)
     files.write_partitioned(kept, f"{out}/clean")
     files.write_partitioned(rejected, f"{out}/rejected")
-    files.write_partitioned(source_counts(staged), f"{out}/counts")
+    counts = files.kept_rejected_counts(spark, f"{out}/clean", f"{out}/rejected")
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
     return files.read_back(spark, f"{out}/clean", kept)
 
 

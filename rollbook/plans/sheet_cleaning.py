@@ -390,10 +390,6 @@ def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None)
         *SHEET, "sheet_name", "program", "skip_reason", "missing"
     )
     skipped.write.mode("overwrite").parquet(f"{out}/skipped_sheets")
-    counts = staged.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count("village_id").alias("kept"),
-        F.count_if(F.col("village_id").isNull()).alias("rejected"),
-    )
-    files.write_partitioned(counts, f"{out}/counts")
+    counts = files.kept_rejected_counts(spark, f"{out}/clean", f"{out}/rejected")
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
     return files.read_back(spark, f"{out}/clean", kept)

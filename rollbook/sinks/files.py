@@ -13,14 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "source", fmt: str = "parquet") -> None:
+def clustered(df: DataFrame, by: str = "source", order: str | None = "row_idx") -> DataFrame:
+    """``df`` range-partitioned on ``(by, order)`` so each task holds contiguous runs of ``by``.
+
+    A partitioned write then gives about one file per partition value instead of
+    one per value and task, while a value holding a large share of the rows is
+    still split over several tasks at sampled range boundaries.
+    """
+    keys = [by] + ([order] if order and order in df.columns else [])
+    return df.repartitionByRange(*keys)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, by: str = "source", fmt: str = "parquet", order: str | None = "row_idx"
+) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite makes a rerun over some sources leave the other
-    sources' folders untouched.
+    sources' folders untouched.  Rows are clustered first (see ``clustered``).
     """
     (
-        df.write.mode("overwrite")
+        clustered(df, by, order)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
         .format(fmt)
@@ -38,7 +52,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
 
 def write_csv_per_source(df: DataFrame, path: str, by: str = "source") -> None:
     """One CSV folder per source (``<path>/source=<value>/``), each file with a header line."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    w = clustered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
     for k, v in CSV_OPTIONS.items():
         w = w.option(k, v)
     w.csv(path)
@@ -79,3 +93,21 @@ def read_latest_version(spark: SparkSession, path: str, schema: str | None = Non
     df = r.parquet(path)
     latest = df.agg(F.max(VERSION_COLUMN)).first()[0]
     return df.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
+
+
+def kept_rejected_counts(spark: SparkSession, clean: str, rejected: str, by: str = "source") -> DataFrame:
+    """Per ``by`` value: rows read, kept and rejected, counted from two written partitioned tables.
+
+    Only the partition column is read, so the count comes from file metadata.
+    Counting what is stored (not what one run wrote) keeps the totals right
+    after a rerun that replaced some partitions.
+    """
+    def part(path: str, kept: bool) -> DataFrame:
+        return spark.read.schema(f"{by} string").parquet(path).select(by, F.lit(kept).alias("_kept"))
+
+    both = part(clean, True).unionByName(part(rejected, False))
+    return both.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("_kept")).alias("kept"),
+        F.count_if(~F.col("_kept")).alias("rejected"),
+    )

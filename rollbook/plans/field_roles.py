@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import text
 from rollbook.operators import layout as L
 from rollbook.operators.joins import small_side
+from rollbook.session import cut_lineage
 from rollbook.sources.tables import read_table
 
 SHEET = L.SHEET
@@ -82,10 +83,12 @@ def column_labels(layouts: DataFrame) -> DataFrame:
 def column_features(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Feature counts of every column's data cells: ``source, sheet_idx, pos, feature, n``.
 
+    ``layouts`` holds readable sheets only, so the join keeps only their rows.
+
     Each data cell is visited once; the counts are combined map-side, so the
     shuffle carries at most one row per distinct (column, feature) per task.
     """
-    rows = L.readable_rows(cells).join(small_side(layouts.select(*SHEET, "header_row")), SHEET)
+    rows = cells.where(F.col("error").isNull()).join(small_side(layouts.select(*SHEET, "header_row")), SHEET)
     data = rows.where(F.col("row_idx") > F.col("header_row"))
     exploded = data.select(*SHEET, F.posexplode("cells").alias("_p", "_cell")).select(
         *SHEET, (F.col("_p") + 1).cast("int").alias("pos"), F.explode(cell_features(F.col("_cell"))).alias("feature")
@@ -172,9 +175,11 @@ def learn_header_field_roles(spark: SparkSession, root: str, min_probability: fl
     per (sheet, missing field) that a column could be bound to.
     """
     cells = read_table(spark, root, "sheet_cells")
-    layouts = sheet_layouts(cells)
+    # Both tables are small (one row per sheet, one per column and feature) and are
+    # read several times, so each is computed once and staged.
+    layouts = cut_lineage(sheet_layouts(cells))
     columns = column_labels(layouts)
-    features = column_features(cells, layouts)
+    features = cut_lineage(column_features(cells, layouts))
     model, priors = train(features, columns)
     open_features = features.join(columns.where(F.col("role").isNull()).select(*SHEET, "pos"), [*SHEET, "pos"], "left_semi")
     return learned_bindings(columns, classify(open_features, model, priors), min_probability)

@@ -150,7 +150,8 @@ def source_programs(cells: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def top_rows(readable: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The header area of each sheet: rows above both the keyword scan limit and the data start.
+    """The header area of each of ``sheets`` (readable ones): rows above both the keyword scan
+    limit and the data start.
 
     This is the only pass over the sheet rows before projection, and it keeps at
     most a dozen rows per sheet, so the result is staged in the shared folder and
@@ -207,13 +208,13 @@ def sheet_bindings(spark: SparkSession, cells: DataFrame, config: DataFrame) ->
     everything = cells.groupBy(*SHEET).agg(
         (F.count("error") == 0).alias("readable"), F.min("sheet_name").alias("sheet_name")
     )
-    sheets = (
-        everything.join(small_side(programs), "source", "left")
-        .join(F.broadcast(layouts), "layout", "left")
+    # One row per sheet, staged once: every later step joins this small table.
+    sheets = cut_lineage(
+        everything.join(small_side(programs), "source", "left").join(F.broadcast(layouts), "layout", "left")
     )
     usable = sheets.where(F.col("readable") & F.col("kind").isNotNull())
     with_header = usable.where(F.col("kind") != "positions")
-    top = top_rows(L.readable_rows(cells), with_header)
+    top = top_rows(cells.where(F.col("error").isNull()), with_header)
     rules = {**L.FIELD_RULES, **EXTRA_RULES}
     bound = L.bind_fields(sheet_headers(top, with_header), rules).select(
         *SHEET,
@@ -271,11 +272,12 @@ def sheet_data_rows(cells: DataFrame, bindings: DataFrame) -> DataFrame:
     """Raw field cells of every data row of every usable sheet.
 
     Repeated header lines (ID cell or first cell reading 'NIK') and rows blank in
-    every identifying cell are dropped; so are rows without an all-digit age in
-    files of age-filtered layouts that have such rows.
+    every identifying cell are dropped.  ``_age_hit`` marks an all-digit age cell
+    and ``age_filter`` the layouts whose files keep only such rows when they have
+    any; ``age_filtered`` applies that rule.
     """
     usable = bindings.where(F.col("skip_reason").isNull()).drop("sheet_name", "missing", "skip_reason", "header_row")
-    rows = L.readable_rows(cells).join(small_side(usable), SHEET)
+    rows = cells.where(F.col("error").isNull()).join(small_side(usable), SHEET)
     rows = rows.where(F.col("row_idx") >= F.col("data_start"))
     projected = rows.select(
         *SHEET,
@@ -294,12 +296,16 @@ def sheet_data_rows(cells: DataFrame, bindings: DataFrame) -> DataFrame:
     )
     kept = projected.where(~header_line & ~text.all_blank("name_raw", "nik_raw", "birth_raw", "age_raw"))
     hit = F.coalesce(text.strip("age_raw").rlike(r"^[0-9]+\z"), F.lit(False))
-    flagged = kept.withColumn("_age_hit", hit)
-    any_hit = flagged.where(F.col("age_filter")).groupBy("source").agg(F.bool_or("_age_hit").alias("_any_hit"))
+    return kept.withColumn("_age_hit", hit).drop("_first")
+
+
+def age_filtered(rows: DataFrame) -> DataFrame:
+    """Rows of age-filtered layouts only where the age is all digits, unless the file has no such row."""
+    any_hit = rows.where(F.col("age_filter")).groupBy("source").agg(F.bool_or("_age_hit").alias("_any_hit"))
     return (
-        flagged.join(small_side(any_hit), "source", "left")
+        rows.join(small_side(any_hit), "source", "left")
         .where(~F.col("age_filter") | F.col("_age_hit") | ~F.coalesce(F.col("_any_hit"), F.lit(False)))
-        .drop("_first", "_age_hit", "_any_hit", "age_filter")
+        .drop("_age_hit", "_any_hit", "age_filter")
     )
 
 
@@ -318,6 +324,8 @@ def typed_sheet_rows(rows: DataFrame) -> DataFrame:
         "has_village",
         "default_district_id",
         "default_village_id",
+        "age_filter",
+        "_age_hit",
         text.national_id("nik_raw").alias("national_id"),
         text.normalize_name("name_raw").alias("name"),
         F.coalesce(text.sex_code("sex_raw"), text.sex_from_marks("male_raw", "female_raw")).alias("sex_code"),
@@ -358,14 +366,23 @@ def resolve_sheet_villages(typed: DataFrame, spark: SparkSession, root: str) ->
     )
 
 
-def sheet_roster(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(roster, bindings): every data row of every usable sheet typed and located, and the
-    per-sheet binding table.  ``village_id`` is NULL where the village is unknown."""
+AGE_FLAGS = ["age_filter", "_age_hit"]
+
+
+def unfiltered_roster(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(roster with the age flags, bindings), before ``age_filtered``."""
     cells = read_table(spark, root, "sheet_cells")
     config = read_table(spark, root, "program_config")
     bindings = cut_lineage(sheet_bindings(spark, cells, config))
     typed = typed_sheet_rows(sheet_data_rows(cells, bindings))
-    return resolve_sheet_villages(typed, spark, root).select(*CLEAN_COLUMNS), bindings
+    return resolve_sheet_villages(typed, spark, root).select(*CLEAN_COLUMNS, *AGE_FLAGS), bindings
+
+
+def sheet_roster(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(roster, bindings): every data row of every usable sheet typed and located, and the
+    per-sheet binding table.  ``village_id`` is NULL where the village is unknown."""
+    roster, bindings = unfiltered_roster(spark, root)
+    return age_filtered(roster).select(*CLEAN_COLUMNS), bindings
 
 
 def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -379,8 +396,10 @@ def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None)
     rejected).  ``out`` defaults to a new folder under the shared scratch folder.
     """
     out = out or fresh_dir(spark, "clean_sheet_rosters")
-    roster, bindings = sheet_roster(spark, root)
-    staged = cut_lineage(roster)
+    roster, bindings = unfiltered_roster(spark, root)
+    # The age rule needs per-file totals; applying it to the staged rows avoids
+    # computing the projection twice.
+    staged = age_filtered(cut_lineage(roster)).select(*CLEAN_COLUMNS)
     kept = staged.where(F.col("village_id").isNotNull())
     reason = F.when(F.col("village_from") == "lookup", F.lit("unresolved_village")).otherwise(F.lit("no_village"))
     rejected = staged.where(F.col("village_id").isNull()).withColumn("reject_reason", reason)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import dates, numeric, text
 from rollbook.operators import lookup
+from rollbook.operators.joins import small_side
 from rollbook.operators.ordinals import dense_ordinal
 from rollbook.session import cut_lineage, fresh_dir
 from rollbook.sinks import files
@@ -312,7 +313,7 @@ def filter_numeric_age_rows(spark: SparkSession, root: str) -> DataFrame:
     flagged = rows.withColumn("_hit", F.coalesce(text.strip("age_text").rlike(r"^[0-9]+\z"), F.lit(False)))
     per_source = flagged.groupBy("source").agg(F.bool_or("_hit").alias("_any"))
     return (
-        flagged.join(per_source, "source")
+        flagged.join(small_side(per_source), "source")
         .where(F.col("_hit") | ~F.col("_any"))
         .select("source", "row_idx", "age_text")
     )
@@ -427,13 +428,13 @@ def district_village_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicate_reloaded_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (source, row_idx) with the number of times it was loaded."""
+    """One row per (source, row_idx) with the number of times it was loaded.
+
+    Rows sharing a key are whole copies, so grouping on the copied columns too
+    gives one group per key and runs as a hash aggregate.
+    """
     reg = read_table(spark, root, "visit_register")
-    return reg.groupBy(*KEY).agg(
-        F.first("nik", ignorenulls=True).alias("nik"),
-        F.first("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    return reg.groupBy(*KEY, "nik", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def conform_roster_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -158,7 +158,7 @@ def numeric_age_filter(rows: DataFrame, age: str = "age_raw", by: str = "source"
     hit = F.coalesce(text.strip(age).rlike(r"^[0-9]+\z"), F.lit(False))
     flagged = rows.withColumn("_hit", hit)
     any_hit = flagged.groupBy(by).agg(F.bool_or("_hit").alias("_any"))
-    return flagged.join(any_hit, by).where(F.col("_hit") | ~F.col("_any")).drop("_hit", "_any")
+    return flagged.join(small_side(any_hit), by).where(F.col("_hit") | ~F.col("_any")).drop("_hit", "_any")
 
 
 def clean_register_rows(rows: DataFrame, dim: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -53,14 +53,13 @@ ROSTER_COLUMNS = [
 
 
 def distinct_rows(register: DataFrame) -> DataFrame:
-    """Whole-row repeats once: a file loaded twice contributes its rows once.
+    """One row per (source, row_idx): a file loaded twice contributes its rows once.
 
-    Rows sharing (source, row_idx) are whole copies, so this is one row per key.
-    Grouping on every column runs as a hash aggregate with a map-side
-    pre-aggregation, so a file loaded many times does not multiply the shuffle
-    (keeping the first copy per key instead would force a sort-based aggregate).
+    Rows sharing a key are whole copies, so any copy may be kept.  Keeping one
+    copy per key lets the optimizer drop every column the query does not use
+    before the shuffle, so a query on the ID column shuffles only the key and ID.
     """
-    return register.distinct()
+    return register.dropDuplicates(KEY)
 
 
 def is_blank_line(df: DataFrame) -> F.Column:
@@ -73,9 +72,18 @@ def is_header_line() -> F.Column:
     return F.coalesce(F.upper(text.strip("nik")) == F.lit("NIK"), F.lit(False))
 
 
-def data_lines(register: DataFrame) -> DataFrame:
-    """Distinct register rows without blank lines and repeated header lines."""
-    return distinct_rows(register).where(~is_blank_line(register) & ~is_header_line())
+def data_lines(register: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct register rows without blank lines and repeated header lines.
+
+    The line tests read every text cell, so they run before the shuffle; then
+    only the key and ``columns`` (all columns by default) are de-duplicated.
+    Copies of a key are whole copies, so the distinct projection still has one
+    row per key, and grouping on the kept columns runs as a hash aggregate.
+    """
+    lines = register.where(~is_blank_line(register) & ~is_header_line())
+    if columns is not None:
+        lines = lines.select(*KEY, *[c for c in columns if c not in KEY])
+    return lines.distinct()
 
 
 def typed_fields(df: DataFrame) -> DataFrame:
@@ -358,9 +366,25 @@ def filter_plausible_vitals(spark: SparkSession, root: str, min_kg: float = 20,
     return rows.select("source", "row_idx", reason.isNull().alias("kept"), reason.alias("reject_reason"))
 
 
+def located_lines(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Data lines whose village resolves, with ``village_id, district_id, district_name``
+    and only the raw ``columns`` a query needs (the rows of the clean roster)."""
+    reg = read_table(spark, root, "visit_register")
+    dim, aliases = village_tables(spark, root)
+    lines = data_lines(reg, ["village_text", *columns])
+    return lookup.lookup_hierarchy(lines, "village_text", dim, aliases).where(F.col("village_id").isNotNull())
+
+
 def district_vitals_summary(spark: SparkSession, root: str, min_kg: float = 20, min_cm: float = 100) -> DataFrame:
-    """Per district: clean visits, visits with plausible vitals, and their mean BMI."""
-    roster = clean_roster(spark, root)
+    """Per district: clean visits, visits with plausible vitals, and their mean BMI.
+
+    Works on the clean roster's rows, reading and shuffling only the columns it needs.
+    """
+    roster = located_lines(spark, root, ["exam_text"]).select(
+        "district_id",
+        numeric.extract_weight("exam_text").alias("weight_kg"),
+        numeric.extract_height("exam_text").alias("height_cm"),
+    )
     plausible = (
         F.col("weight_kg").isNotNull()
         & F.col("height_cm").isNotNull()

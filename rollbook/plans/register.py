@@ -153,6 +153,12 @@ def numbered_clean_roster(spark: SparkSession, root: str) -> DataFrame:
     return dense_ordinal(clean_roster(spark, root), "source", "row_idx")
 
 
+def numbered_clean_keys(spark: SparkSession, root: str) -> DataFrame:
+    """``source, row_idx, ordinal`` of the clean roster, reading only what locating a row needs."""
+    keys = located_lines(spark, root, []).select("source", "row_idx")
+    return dense_ordinal(keys, "source", "row_idx")
+
+
 def register_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (source, row_idx) rows of the raw register."""
     return distinct_rows(read_table(spark, root, "visit_register"))
@@ -614,7 +620,12 @@ def sample_rows_for_review(spark: SparkSession, root: str, k: int = 20, seed: in
     """
     from pyspark.sql import Window
 
-    roster = clean_roster(spark, root).select("source", "row_idx", "national_id", "name")
+    roster = located_lines(spark, root, ["nik", "patient_name"]).select(
+        "source",
+        "row_idx",
+        text.national_id("nik").alias("national_id"),
+        text.normalize_name("patient_name", tokens=("NAN",)).alias("name"),
+    )
     pri = roster.withColumn("_p", F.xxhash64(F.lit(seed), "source", "row_idx")).withColumn(
         "_b", F.pmod(F.col("_p"), F.lit(64))
     )

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import dates, numeric, text
+from rollbook.operators.joins import small_side
 from rollbook.plans import register
+from rollbook.sources.tables import read_table
 
 # Default weight (kg) and height (cm) by sex code; other or unknown codes use FALLBACK_VITALS.
 VITALS_BY_SEX = {"1": (55.0, 160.0)}
@@ -142,14 +144,15 @@ def infer_sex_from_name(spark: SparkSession, root: str, min_support: int = 3, mi
     estimate when the name's token is confident enough), ``sex_imputed`` and the
     estimate's ``confidence``.
     """
-    rows = register.data_lines(register.register_rows(spark, root)).select(
+    lines = register.data_lines(read_table(spark, root, "visit_register"), ["patient_name", "sex_text"])
+    rows = lines.select(
         "source",
         "row_idx",
         text.normalize_name("patient_name").alias("name"),
         text.sex_code("sex_text").alias("sex_code"),
     ).withColumn("token", first_name_token(F.col("name")))
     model = sex_name_model(rows, min_support)
-    scored = rows.join(model, "token", "left")
+    scored = rows.join(small_side(model), "token", "left")
     guess = F.when(F.col("p_female") >= min_confidence, F.lit("2")).when(
         F.col("p_female") <= 1 - min_confidence, F.lit("1")
     )

@@ -137,3 +137,15 @@ def test_synthetic_roster_is_obviously_synthetic(spark, small_dir):
         assert r.sex_code in ("1", "2") and 45 <= r.weight_kg <= 85 and 145 <= r.height_cm <= 185
         assert r.phone.startswith("0800") and 10 <= len(r.phone) <= 12
         assert r.visit_date.year == 2025
+
+
+def test_sex_estimates_fill_only_missing_codes(spark, small_dir):
+    rows = estimates.infer_sex_from_name(spark, small_dir, min_support=3, min_confidence=0.8).collect()
+    assert len({(r.source, r.row_idx) for r in rows}) == len(rows)
+    for r in rows:
+        if r.sex_code is not None:
+            assert (r.sex_est, r.sex_imputed, r.confidence) == (r.sex_code, False, None)
+        elif r.sex_imputed:
+            assert r.sex_est in ("1", "2") and r.confidence >= 0.8
+        else:
+            assert r.sex_est is None

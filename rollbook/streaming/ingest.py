@@ -20,25 +20,36 @@ from rollbook.streaming.windows import read_stream
 KEY = ["source", "row_idx"]
 
 
-def _existing_keys(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+def _existing_keys(spark: SparkSession, table: str, batch_id: int, sources: DataFrame) -> DataFrame | None:
+    """Keys stored by earlier batches, for the sources of this batch only.
+
+    Stored rows are partitioned by source inside each batch folder, and the
+    semi-join on the batch's (broadcast) sources lets dynamic partition pruning
+    skip every other source's files, so a batch reads only what it could repeat.
+    """
     try:
-        stored = spark.read.parquet(table)
+        stored = spark.read.schema("source string, row_idx bigint, batch_id int").parquet(table)
     except Exception:  # the table has no batch yet
         return None
-    return stored.where(F.col("batch_id") < batch_id).select(*KEY)
+    earlier = stored.where(F.col("batch_id") < batch_id).select(*KEY)
+    return earlier.join(F.broadcast(sources), "source", "left_semi")
 
 
 def merge_batch(spark: SparkSession, root: str, out: str):
     """The foreachBatch function: clean the batch and append keys not stored before."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        roster = register.canonical_roster(spark, root, register=batch)
-        kept, rejected = register.split_resolved(roster)
-        for name, part in (("clean", kept), ("rejected", rejected)):
-            table = f"{out}/{name}"
-            seen = _existing_keys(spark, table, batch_id)
-            new = part if seen is None else part.join(seen, KEY, "left_anti")
-            new.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        roster = register.canonical_roster(spark, root, register=batch).persist()
+        try:
+            sources = roster.select("source").distinct()
+            kept, rejected = register.split_resolved(roster)
+            for name, part in (("clean", kept), ("rejected", rejected)):
+                table = f"{out}/{name}"
+                seen = _existing_keys(spark, table, batch_id, sources)
+                new = part if seen is None else part.join(seen, KEY, "left_anti")
+                new.write.mode("overwrite").partitionBy("source").parquet(f"{table}/batch_id={batch_id}")
+        finally:
+            roster.unpersist()
 
     return process
 
@@ -64,4 +75,5 @@ def ingest_roster_files(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/clean").drop("batch_id")
+    clean = spark.read.parquet(f"{out}/clean")
+    return clean.select(*register.ROSTER_COLUMNS)

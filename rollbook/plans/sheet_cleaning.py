@@ -412,3 +412,26 @@ def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None)
     counts = files.kept_rejected_counts(spark, f"{out}/clean", f"{out}/rejected")
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     return files.read_back(spark, f"{out}/clean", kept)
+
+
+def sheet_cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per program, layout and sheet status: sheets, data rows and rows with a known village.
+
+    ``status`` is ``cleaned`` for sheets the cleaner projects and the skip reason
+    otherwise, so one table shows where each program's sheets went.  Every
+    aggregate is over one row per sheet, after the rows are counted per sheet.
+    """
+    roster, bindings = sheet_roster(spark, root)
+    per_sheet = roster.groupBy(*SHEET).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("village_id").alias("_located")
+    )
+    status = F.coalesce(F.col("skip_reason"), F.lit("cleaned"))
+    return (
+        bindings.join(per_sheet, SHEET, "left")
+        .groupBy("program", "layout", status.alias("status"))
+        .agg(
+            F.count(F.lit(1)).alias("sheets"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
+            F.coalesce(F.sum("_located"), F.lit(0)).cast("bigint").alias("located_rows"),
+        )
+    )

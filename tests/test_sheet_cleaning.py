@@ -167,3 +167,16 @@ def test_odd_tables_keep_every_row_accounted(spark, odd_dir, tmp_path):
     read = spark.read.schema("source string, rows_read bigint").parquet(f"{out}/counts").agg(F.sum("rows_read")).first()[0] or 0
     assert kept + rejected == read
     assert clean.select("source", "sheet_idx", "row_idx").distinct().count() == kept
+
+
+def test_summary_accounts_for_every_sheet_and_row(spark, built):
+    root, out, got = built
+    summary = {(r.program, r.status): (r.sheets, r.data_rows, r.located_rows) for r in sheet_cleaning.sheet_cleaning_summary(spark, root).collect()}
+    n_rejected = spark.read.parquet(f"{out}/rejected").count()
+    assert sum(v[1] for v in summary.values()) == len(got) + n_rejected
+    assert sum(v[2] for v in summary.values()) == len(got)
+    assert summary[("school_fixed", "missing_columns")] == (1, 0, 0)
+    assert summary[("school_fixed", "unreadable")] == (1, 0, 0)
+    assert summary[(None, "no_program")] == (1, 0, 0)
+    assert summary[("school_two_level", "cleaned")] == (1, 1, 0)
+    assert summary[("register_id_first", "cleaned")] == (2, 3, 2)

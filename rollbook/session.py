@@ -33,11 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts and intermediate tables go here, never to a machine-local folder.
-    When the setting is unset (a local test session) a private folder under the
-    system temp directory is created and recorded in the session.
+    When the setting is unset, a local session gets a private folder under the
+    system temp directory (recorded in the session); any other session stops
+    with an error, since its executors could not share a local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="rollbook-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)

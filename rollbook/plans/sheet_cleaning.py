@@ -214,7 +214,11 @@ def sheet_bindings(spark: SparkSession, cells: DataFrame, config: DataFrame) ->
     )
     usable = sheets.where(F.col("readable") & F.col("kind").isNotNull())
     with_header = usable.where(F.col("kind") != "positions")
-    top = top_rows(cells.where(F.col("error").isNull()), with_header)
+    # Header areas end before the larger of the keyword scan limit and the latest
+    # configured data start; bounding the rows first keeps the join to the top rows.
+    latest_start = config.agg(F.max("data_start")).first()[0] or 0
+    bound_rows = max(SCAN_ROWS, int(latest_start))
+    top = top_rows(cells.where(F.col("error").isNull() & (F.col("row_idx") < bound_rows)), with_header)
     rules = {**L.FIELD_RULES, **EXTRA_RULES}
     bound = L.bind_fields(sheet_headers(top, with_header), rules).select(
         *SHEET,

@@ -658,3 +658,26 @@ def missing_series_files(
         "batch", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("file_no")
     )
     return expected.join(found.where(F.col("file_no").isNotNull()), ["batch", "file_no"], "left_anti")
+
+
+def source_quality_report(spark: SparkSession, root: str, min_kg: float = 20, min_cm: float = 100) -> DataFrame:
+    """Per source file: data lines, and how many carry a 16-digit ID, a name, a parsed visit
+    date, a parsed birth date, plausible vitals and a resolved village.
+
+    Shows which files need fixing before sending.  Only the columns the checks
+    read are de-duplicated and shuffled; the counts are combined per task first.
+    """
+    reg = read_table(spark, root, "visit_register")
+    dim, aliases = village_tables(spark, root)
+    needed = ["nik", "patient_name", "visit_date_text", "birth_date_text", "exam_text", "village_text"]
+    located = lookup.lookup_hierarchy(data_lines(reg, needed), "village_text", dim, aliases)
+    weight, height = numeric.extract_weight("exam_text"), numeric.extract_height("exam_text")
+    return located.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(text.is_16_digits(text.national_id("nik"))).alias("with_valid_id"),
+        F.count(text.normalize_name("patient_name", tokens=("NAN",))).alias("with_name"),
+        F.count(dates.parse_visit_date("visit_date_text")).alias("with_visit_date"),
+        F.count(dates.parse_birth_date("birth_date_text")).alias("with_birth_date"),
+        F.count_if((weight >= min_kg) & (height >= min_cm)).alias("with_plausible_vitals"),
+        F.count("village_id").alias("with_village"),
+    )

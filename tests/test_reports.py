@@ -149,3 +149,18 @@ def test_sex_estimates_fill_only_missing_codes(spark, small_dir):
             assert r.sex_est in ("1", "2") and r.confidence >= 0.8
         else:
             assert r.sex_est is None
+
+
+def test_source_quality_report_agrees_with_the_canonical_roster(spark, odd_dir):
+    got = {r.source: tuple(r)[1:] for r in register.source_quality_report(spark, odd_dir).collect()}
+    want = defaultdict(lambda: [0] * 7)
+    for r in register.canonical_roster(spark, odd_dir).collect():
+        w = want[r.source]
+        w[0] += 1
+        w[1] += r.national_id is not None and len(r.national_id) == 16
+        w[2] += r.name is not None
+        w[3] += r.visit_date is not None
+        w[4] += r.birth_date is not None
+        w[5] += r.weight_kg is not None and r.height_cm is not None and r.weight_kg >= 20 and r.height_cm >= 100
+        w[6] += r.village_id is not None
+    assert got == {s: tuple(v) for s, v in want.items()}

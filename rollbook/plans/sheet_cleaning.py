@@ -128,14 +128,14 @@ def layout_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def source_programs(cells: DataFrame, config: DataFrame) -> DataFrame:
-    """The program of every source: the program named by the deepest folder of its path.
+def source_programs(rows: DataFrame, config: DataFrame) -> DataFrame:
+    """The program of every source in ``rows``: the program named by the deepest folder of its path.
 
     Only distinct source paths are split, so the work grows with the number of
     files, not rows.  Sources under no program's folder get no row.
     """
     cfg = small_side(config.select("program", "layout", "header_row", "data_start", "default_district_id", "default_village_id"))
-    segments = cells.select("source").distinct().select(
+    segments = rows.select("source").distinct().select(
         "source", F.posexplode(F.split("source", "/")).alias("_depth", "program")
     )
     matched = segments.join(cfg, "program")
@@ -203,12 +203,13 @@ def sheet_bindings(spark: SparkSession, cells: DataFrame, config: DataFrame) ->
     ``skip_reason`` is set for sheets that cannot be cleaned: unreadable, under
     no program's folder, of an unknown layout, or lacking a required column.
     """
-    programs = source_programs(cells, config)
-    layouts = layout_table(spark)
-    everything = cells.groupBy(*SHEET).agg(
-        (F.count("error") == 0).alias("readable"), F.min("sheet_name").alias("sheet_name")
+    # One pass over the cells gives one row per sheet, staged once; the programs
+    # come from its sources, and every later step joins these small tables.
+    everything = cut_lineage(
+        cells.groupBy(*SHEET).agg((F.count("error") == 0).alias("readable"), F.min("sheet_name").alias("sheet_name"))
     )
-    # One row per sheet, staged once: every later step joins this small table.
+    programs = source_programs(everything, config)
+    layouts = layout_table(spark)
     sheets = cut_lineage(
         everything.join(small_side(programs), "source", "left").join(F.broadcast(layouts), "layout", "left")
     )

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from rollbook.llm.hashing import byte_view
 from rollbook.session import ship_package, table_path
@@ -132,7 +132,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
 
     ship_package(docs.sparkSession)
     rest = docs.drop(*added.names)
-    schema = rest.schema.add("lang_pred", "string").add("score", "double").add("lang_mix", ArrayType(StringType()))
+    schema = StructType([*rest.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("lang_mix", ArrayType(StringType()))])
     return rest.mapInArrow(predict, schema)
 
 

@@ -35,7 +35,7 @@ class TokenCoder(dict):
     and kept; any other tokenizer is given the whole text. Both ways give the same IDs.
     """
 
-    KEPT_WORDS = 500_000
+    KEPT_WORDS = 700_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -43,6 +43,7 @@ class TokenCoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.words: dict[str, bytes] = {}
         spec = json.loads(self.tokenizer.to_str())
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         lower = {"type": "Lowercase"} in (spec["normalizer"] or {}).get("normalizers", [])
@@ -51,14 +52,14 @@ class TokenCoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         plain = PLAIN.fullmatch(chunk)
-        if plain and plain[1] and (plain[2] or not plain[1].islower()):
-            ids = self[plain[1].lower()] + self[plain[2]]
-        elif plain and chunk:
-            word = self.as_bytes.pre_tokenize_str(chunk)[0][0]
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-        else:
-            ids = self.whole(chunk)
-        self[chunk] = ids
+        self[chunk] = ids = self.part(plain[1].lower()) + self.part(plain[2]) if plain else self.whole(chunk)
+        return ids
+
+    def part(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            found = self.tokenizer.model.tokenize(self.as_bytes.pre_tokenize_str(word)[0][0]) if word else ()
+            self.words[word] = ids = b"".join([t.id.to_bytes(4, "little") for t in found])
         return ids
 
     def whole(self, text: str) -> bytes:
@@ -67,8 +68,9 @@ class TokenCoder(dict):
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self.whole(text)
-        if len(self) > self.KEPT_WORDS:
-            self.clear()
+        for kept in (self, self.words):
+            if len(kept) > self.KEPT_WORDS:
+                kept.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

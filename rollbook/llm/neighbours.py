@@ -30,7 +30,7 @@ class Centroids:
     """Centres of the posting lists, the neighbours of each in the search graph, and the usual squared distance to a centre."""
 
     centres: np.ndarray
-    near: np.ndarray
+    near: list[list[int]]
     spread: float
 
     @classmethod
@@ -48,8 +48,11 @@ class Centroids:
             sums = np.stack([np.bincount(nearest, sample[:, k], lists) for k in range(sample.shape[1])], axis=1)
             centres = np.where(count[:, None] > 0, sums / np.maximum(count, 1)[:, None], centres)
             crowd = np.clip(0.1 * (count * lists / len(sample) - 1), 0, 0.3)
-        near = np.argsort(squared(centres, centres), axis=1, kind="stable")[:, 1 : degree + 1]
-        return cls(centres, near, float(np.median(squared(sample, centres).min(axis=1))))
+        near = [set(order) for order in np.argsort(squared(centres, centres), axis=1, kind="stable")[:, 1 : degree + 1].tolist()]
+        for i, others in enumerate([list(x) for x in near]):  # links go both ways, or nobody finds a remote centre
+            for j in others:
+                near[j].add(i)
+        return cls(centres, [sorted(x) for x in near], float(np.median(squared(sample, centres).min(axis=1))))
 
     def search(self, vector: np.ndarray, ratio: float, least: int = 32) -> list[tuple[float, int]]:
         """Centres within ``ratio`` times the nearest distance as (squared distance, number), nearest first.
@@ -66,7 +69,7 @@ class Centroids:
             d, i = heapq.heappop(frontier)
             if d > ratio**2 * closest and len(seen) >= least:
                 break
-            new = [j for j in self.near[i].tolist() if j not in seen]
+            new = [j for j in self.near[i] if j not in seen]
             seen.update(new)
             for e, j in zip(((self.centres[new] - vector) ** 2).sum(axis=1).tolist(), new):
                 closest = max(self.spread, min(closest, e))

@@ -160,7 +160,7 @@ def probe(queries: DataFrame, centroids: Centroids, own_rows: np.ndarray, need:
     return queries.mapInArrow(walk, "list int, vec_id long, embedding array<double>")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float = 1.25) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float = 1.17) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query, nearest first.
 
     ``score`` is the Euclidean distance in double precision; equal distances are ordered by vec_id. Rows

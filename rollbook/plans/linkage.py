@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import dates, text
 from rollbook.operators import lookup
+from rollbook.operators.components import connected_components
 from rollbook.operators.joins import small_side
 from rollbook.plans import register
-from rollbook.session import cut_lineage
 from rollbook.sources.tables import read_table
 
 # ----------------------------------------------------------------------------- persons
@@ -37,45 +37,6 @@ def person_keys(rows: DataFrame) -> DataFrame:
     return by_id.unionByName(by_name)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(node, label)``: the least node reachable from each node through shared groups.
-
-    ``nodes`` has a ``node`` column (any orderable type); ``edges`` has ``node`` and
-    ``group``.  Groups with a single member link nothing and are dropped once; the
-    remaining edges are staged, since every round reads them.  Each round sends
-    the least label of a group to its members (two aggregations with map-side
-    combining, so a huge group is reduced in parallel) and then jumps each label
-    to its own label, which roughly halves long chains.  Labels only decrease,
-    and the loop stops when a round changes nothing; whether a node changed is
-    recorded in the round's own table, so the test reads that table only.  The
-    label table is checkpointed to the shared folder every round, which keeps
-    the plan small and survives the loss of executors.
-    """
-    sizes = edges.groupBy("group").agg(F.count_distinct("node").alias("_members"))
-    linking = cut_lineage(edges.join(sizes.where(F.col("_members") >= 2).select("group"), "group", "left_semi"))
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_iter):
-        group_min = linking.join(labels, "node").groupBy("group").agg(F.min("label").alias("_g"))
-        pulled = linking.join(group_min, "group").groupBy("node").agg(F.min("_g").alias("_p"))
-        step = labels.join(pulled, "node", "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_p", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.col("a._old").alias("_old"),
-                F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
-            )
-        )
-        new = cut_lineage(jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("_changed")))
-        labels = new.select("node", "label")
-        if new.where(F.col("_changed")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
-
-
 def link_person_records(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct register row with the person it belongs to and the size of that person's group.
 

@@ -137,6 +137,11 @@ def matching_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, flo
     order = np.argsort(a, kind="stable")
     at = order[np.minimum(np.searchsorted(a[order], b), len(a) - 1)]
     shared = np.flatnonzero(a[at] == b)
+    for i in shared[np.append(False, np.diff(at[shared] - shared) != 0)] if len(shared) else ():
+        ahead = at[i - 1] - (i - 1)  # a shingle that occurs twice belongs where the passage so far goes on
+        while a[i - 1 + ahead] == b[i - 1] and i < len(b) and 0 <= i + ahead < len(a) and a[i + ahead] == b[i] and at[i] != i + ahead:
+            at[i] = i + ahead
+            i += 1
     out = []
 
     def pieces(places: np.ndarray, gap: int) -> list[np.ndarray]:

@@ -142,10 +142,10 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, pieces_per_task: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        parts = list(batches)
+        if not parts:
             return
-        rows = rows.sort_by([("length", "descending"), *((c, "ascending") for c in ("dealt", "doc_id", "piece", "ids_crc32"))]).combine_chunks()
+        rows = pa.Table.from_batches(parts).sort_by([("length", "descending"), *((c, "ascending") for c in ("dealt", "doc_id", "piece", "ids_crc32"))]).combine_chunks()
         bins, offsets = place_sizes(rows["length"].to_numpy(), length)
         first = TaskContext.get().partitionId() << 40
         out = rows.drop_columns("dealt").append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets))

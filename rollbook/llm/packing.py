@@ -74,7 +74,9 @@ class TokenCoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-load_coder = lru_cache(maxsize=1)(TokenCoder)
+@lru_cache(maxsize=1)
+def load_coder(path: str) -> TokenCoder:
+    return TokenCoder(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:

@@ -40,7 +40,7 @@ def slide(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place, left end and right end of each least value whose window has at least ``width`` values.
 
-    Zeros separate texts; no window crosses one. A place has such a window just when it is the least of some stretch of that
+    Zeros separate texts; no window crosses one. Equal least values of one window count as one, at the first of them. A place has such a window just when it is the least of some stretch of that
     width, and the nearest smaller values on both sides are then such places too, so one pass over these few places is enough.
     """
     if len(values) < width:
@@ -50,13 +50,16 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     places = np.flatnonzero(slide(np.concatenate([edge, least, edge]), width, np.maximum) == values)
     where, value = places.tolist(), values[places].tolist()
     left, right, stack = [-1] * len(where), [len(values)] * len(where), []
+    real = values[places] > 0
     for i, v in enumerate(value):
-        while stack and value[stack[-1]] >= v:
+        while stack and value[stack[-1]] > v:
             right[stack.pop()] = where[i]
+        if stack and v and value[stack[-1]] == v:
+            real[i] = False
+            continue
         if stack:
             left[i] = where[stack[-1]]
         stack.append(i)
-    real = values[places] > 0
     return places[real], np.array(left, np.int64)[real] + 1, np.array(right, np.int64)[real] - 1
 
 

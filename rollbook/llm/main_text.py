@@ -39,6 +39,9 @@ FURNITURE = re.compile(
     re.I,
 )
 
+# A tag that the end of the page cuts off.
+CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+
 
 class PageTree(HTMLParser):
     """Elements of a page (tag, parent, whether furniture) and its text blocks in page order."""
@@ -124,7 +127,7 @@ class PageTree(HTMLParser):
 
 def main_text(html: str | None) -> str:
     """The article of one page as a single line of text; empty if there is none."""
-    page = PageTree(html or "")
+    page = PageTree(CUT_OFF.sub("", html or ""))
     blocks = [(owner, text, linked) for owner, parts, linked in page.blocks if (text := " ".join("".join(parts).split()))]
     if not blocks:
         return ""

@@ -51,7 +51,7 @@ ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{
 DMY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 DMY_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
 DMY_ANYWHERE = r"([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})"
-NAMED_MONTH_ANYWHERE = r"([0-9]{1,2})\s+([A-Za-z]+)\s+([0-9]{4})"
+NAMED_MONTH_ANYWHERE = rf"(?i)([0-9]{{1,2}})\s+((?:{'|'.join(MONTH_PREFIXES)})[a-z]*)\s+([0-9]{{4}})"
 
 
 def _iso(s: Column) -> Column:

@@ -168,7 +168,7 @@ def clean_register_rows(rows: DataFrame, dim: DataFrame, aliases: DataFrame) ->
         "sheet_idx",
         "row_idx",
         text.national_id("nik_raw").alias("national_id"),
-        text.normalize_name("name_raw").alias("name"),
+        text.normalize_name("name_raw", tokens=("NAN",)).alias("name"),
         numeric.first_integer("age_raw").alias("age_years"),
         text.sex_code("sex_raw").alias("sex_code"),
         numeric.extract_weight("exam_raw").alias("weight_kg"),

@@ -159,3 +159,8 @@ def test_seeded_draws_are_stable_and_in_range(spark):
     b = [r.x for r in df.repartition(5).orderBy("id").collect()]
     assert a == b
     assert min(a) == 10 and max(a) == 50
+
+
+def test_month_name_date_after_another_word(spark):
+    row = spark.createDataFrame([("No 12 Gang 1990 3 MEI 2001",)], "t string").select(dates.parse_birth_date("t").alias("d")).first()
+    assert str(row.d) == "2001-05-03"

@@ -112,7 +112,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     dealt = held.where("places is not null").select("text_key", "text", "places").mapInArrow(deal, "part long, text_key long, found binary")
     judged = dealt.repartition(parts, "part").mapInArrow(judge, "part long, text_key long, again binary")
-    answers = cut_lineage(judged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("part", "again"))).alias("answers")))
+    answers = judged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("part", "again"))).alias("answers"))  # in one plan with the texts, which are then shuffled once
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import small_side
 from rollbook.plans import register
+from rollbook.sinks.files import read_if_present
 from rollbook.streaming.windows import read_stream
 
 KEY = ["source", "row_idx"]
@@ -24,15 +26,14 @@ def _existing_keys(spark: SparkSession, table: str, batch_id: int, sources: Data
     """Keys stored by earlier batches, for the sources of this batch only.
 
     Stored rows are partitioned by source inside each batch folder, and the
-    semi-join on the batch's (broadcast) sources lets dynamic partition pruning
-    skip every other source's files, so a batch reads only what it could repeat.
+    semi-join on the batch's sources, broadcast when they are few, lets dynamic
+    partition pruning skip every other source's files.
     """
-    try:
-        stored = spark.read.schema("source string, row_idx bigint, batch_id int").parquet(table)
-    except Exception:  # the table has no batch yet
+    stored = read_if_present(spark, table, "source string, row_idx bigint, batch_id int")
+    if stored is None:
         return None
     earlier = stored.where(F.col("batch_id") < batch_id).select(*KEY)
-    return earlier.join(F.broadcast(sources), "source", "left_semi")
+    return earlier.join(small_side(sources), "source", "left_semi")
 
 
 def merge_batch(spark: SparkSession, root: str, out: str):

@@ -1,26 +1,28 @@
 """Event-time reports over arriving register rows and send-log rows (Structured Streaming).
 
-Each report is a stateful streaming aggregation with a watermark; Spark keeps
-the per-window state in the checkpoint, so a restart resumes where it stopped.
-Updated window rows are written per micro-batch to ``<out>/batch_id=<n>``
-(overwriting that folder if the batch is replayed), and ``latest_rows`` reads
-the newest version of every window: the final, complete result.
+Rows may arrive in any order and any time after they were made, and none may be
+lost.  A watermark would drop the late ones, or keep every window in memory for
+good.  So each micro-batch is reduced on its own to one small row per window,
+stored in ``<out>/batch_id=<n>`` (replaced if the batch is run again after a
+failure), and the report adds up the stored rows of each window.  No state stays
+in memory between batches, and a late row corrects its own window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.plans.logs import label_exchanges
 from rollbook.sources.tables import SCHEMAS
 
-# How late (in event time) a row may arrive and still be counted in its window.
-DEFAULT_LATENESS = "30 days"
+SESSION_GAP_MINUTES = 30
 
 
 def event_time(c: str) -> F.Column:
-    """A wall-clock (no time zone) column as the event time that watermarks require.
+    """A wall-clock (no time zone) column as the instant that time windows require.
 
     Run with ``spark.sql.session.timeZone`` set to UTC so that windows align to
     UTC hours and days and convert back to the same wall-clock values.
@@ -40,60 +42,42 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
     return r.parquet(folder)
 
 
-def _write_updates(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return write
+def store_summaries(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> DataFrame:
+    """Summarise every micro-batch that has arrived since the last run; return the rows of all batches so far."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-def run_updates(agg: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> None:
-    """Run a streaming aggregation in update mode until the arrived input is consumed."""
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(out))
+    query = (
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    q.start().awaitTermination()
+    query.awaitTermination()
+    return stream.sparkSession.read.parquet(out).drop("batch_id")
 
 
-def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Newest emitted version of each key across all micro-batch folders."""
-    df = spark.read.parquet(out)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
-
-
-def daily_load_counts(register_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Rows per (load day, source): the state from which daily rows and sources are derived."""
-    return (
-        register_stream.withColumn("_event", event_time("loaded_at"))
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 day").alias("w"), "source")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.to_date(_start()).alias("load_day"), "source", "rows")
-    )
+def daily_loads(register: DataFrame) -> DataFrame:
+    """Rows per load day and source."""
+    return register.groupBy(F.to_date("loaded_at").alias("load_day"), "source").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def stream_daily_load_counts(
     spark: SparkSession, folder: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Rows and distinct source files per load day, from register files as they arrive."""
-    run_updates(daily_load_counts(read_stream(spark, folder, "visit_register", files_per_trigger)), out, checkpoint)
-    per_source = latest_rows(spark, out, ["load_day", "source"])
-    return per_source.groupBy("load_day").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("sources")
-    )
+    stored = store_summaries(read_stream(spark, folder, "visit_register", files_per_trigger), daily_loads, out, checkpoint)
+    per_source = stored.where(F.col("load_day").isNotNull()).groupBy("load_day", "source").agg(F.sum("rows").alias("rows"))
+    return per_source.groupBy("load_day").agg(F.sum("rows").alias("rows"), F.count("source").alias("sources"))
 
 
-def hourly_expiry(log_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Requests, expiries and network errors per one-hour tumbling window of send time."""
-    lab = label_exchanges(log_stream).where(F.col("kind") == "request")
+def hourly_expiry(log: DataFrame) -> DataFrame:
+    """Requests, expiries and network errors per one-hour window of send time."""
     return (
-        lab.withColumn("_event", event_time("sent_at"))
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 hour").alias("w"))
+        label_exchanges(log)
+        .where(F.col("kind") == "request")
+        .groupBy(F.window(event_time("sent_at"), "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("expired") & ~F.col("network_error")).alias("expired"),
@@ -106,17 +90,16 @@ def hourly_expiry(log_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
 def stream_hourly_expiry_rate(
     spark: SparkSession, folder: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    run_updates(hourly_expiry(read_stream(spark, folder, "response_log", files_per_trigger)), out, checkpoint)
-    return latest_rows(spark, out, ["window_start"])
+    """Requests, expiries and network errors per hour, from log files as they arrive."""
+    stored = store_summaries(read_stream(spark, folder, "response_log", files_per_trigger), hourly_expiry, out, checkpoint)
+    return stored.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in ("requests", "expired", "network_errors")])
 
 
-def sliding_errors(log_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def sliding_errors(log: DataFrame) -> DataFrame:
     """Requests and network errors in one-hour windows sliding every 15 minutes."""
-    req = log_stream.where(F.col("kind") == "request")
     return (
-        req.withColumn("_event", event_time("sent_at"))
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 hour", "15 minutes").alias("w"))
+        log.where(F.col("kind") == "request")
+        .groupBy(F.window(event_time("sent_at"), "1 hour", "15 minutes").alias("w"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("error").isNotNull()).alias("errors"))
         .select(_start().alias("window_start"), "requests", "errors")
     )
@@ -125,19 +108,17 @@ def sliding_errors(log_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
 def stream_sliding_error_rate(
     spark: SparkSession, folder: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    run_updates(sliding_errors(read_stream(spark, folder, "response_log", files_per_trigger)), out, checkpoint)
-    rows = latest_rows(spark, out, ["window_start"])
-    return rows.select(
-        "window_start", "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_share")
-    )
+    """Share of network errors in sliding one-hour windows, from log files as they arrive."""
+    stored = store_summaries(read_stream(spark, folder, "response_log", files_per_trigger), sliding_errors, out, checkpoint)
+    rows = stored.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    return rows.withColumn("error_share", F.col("errors") / F.col("requests"))
 
 
-def send_sessions(log_stream: DataFrame, gap: str = "30 minutes", lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per source, sessions of send activity separated by ``gap`` of silence.
+def activity(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per source and clock interval of ``gap_minutes``: first and last row, rows and accepted requests.
 
-    A session window closes ``gap`` after its last row; rows less than ``gap``
-    apart fall in one session.  ``accepted`` counts request rows that the
-    registry accepted (status 200, no error, no login page).
+    Rows of one interval are always less than the gap apart, so they belong to
+    one session, and a source has at most one row per interval however busy it is.
     """
     accepted = (
         (F.col("kind") == "request")
@@ -146,45 +127,39 @@ def send_sessions(log_stream: DataFrame, gap: str = "30 minutes", lateness: str
         & ~F.coalesce(F.lower(F.col("body")).contains("login"), F.lit(False))
     )
     return (
-        log_stream.withColumn("_event", event_time("sent_at"))
-        .withWatermark("_event", lateness)
-        .groupBy("source", F.session_window("_event", gap).alias("w"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(accepted).alias("accepted"))
-        .select(
-            "source",
-            _start().alias("session_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("session_end"),
-            "rows",
-            "accepted",
+        log.groupBy("source", F.window(event_time("sent_at"), f"{gap_minutes} minutes").alias("w"))
+        .agg(
+            F.min("sent_at").alias("first"),
+            F.max("sent_at").alias("last"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(accepted).alias("accepted"),
         )
+        .drop("w")
     )
 
 
-def run_complete(agg: DataFrame, out: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in complete mode; each micro-batch writes the whole result.
-
-    Session windows can merge with later rows, so an emitted session may still
-    grow; complete mode re-emits every session and the last batch is final.
-    """
-    q = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(_write_updates(out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+def sessions(stretches: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Join stretches of activity less than ``gap_minutes`` apart into sessions, per source."""
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    in_order = Window.partitionBy("source").orderBy("first", "last")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | (F.col("first") >= before + gap), 1).otherwise(0)
+    return (
+        stretches.withColumn("_opens", opens)
+        .withColumn("_session", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("source", "_session")
+        .agg(
+            F.min("first").alias("session_start"),
+            (F.max("last") + gap).alias("session_end"),
+            F.sum("rows").alias("rows"),
+            F.sum("accepted").alias("accepted"),
+        )
+        .drop("_session")
     )
-    q.start().awaitTermination()
-
-
-def last_batch(spark: SparkSession, out: str) -> DataFrame:
-    """The output of the newest micro-batch folder."""
-    df = spark.read.parquet(out)
-    newest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def stream_send_sessions(
     spark: SparkSession, folder: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Send sessions per source over the whole log, read as a stream of arriving files."""
-    run_complete(send_sessions(read_stream(spark, folder, "response_log", files_per_trigger)), out, checkpoint)
-    return last_batch(spark, out)
+    """Send sessions per source, split by 30 minutes of silence, from log files as they arrive."""
+    return sessions(store_summaries(read_stream(spark, folder, "response_log", files_per_trigger), activity, out, checkpoint))

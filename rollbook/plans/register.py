@@ -170,32 +170,18 @@ def register_rows(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_COLUMNS = ["source", "row_idx", "national_id", "name", "sex_code", "age_years", "village_id", "district_id"]
 
 
-def write_clean_run(spark: SparkSession, roster: DataFrame, out: str) -> DataFrame:
-    """Write one cleaning run: the clean roster and the rejects partitioned by source, and counts.
-
-    The counts are taken from what is stored after the write, one row per source.
-
-    The typed roster is materialised once (a reliable checkpoint in the shared
-    folder), so the three outputs do not each recompute the cleaning.  Dynamic
-    partition overwrite replaces only the sources present in this run, so
-    re-cleaning some files leaves the other files' rows in place.
-    """
-    staged = cut_lineage(roster)
-    kept, rejected = split_resolved(staged)
-    files.write_partitioned(kept, f"{out}/clean")
-    files.write_partitioned(rejected, f"{out}/rejected")
-    counts = files.kept_rejected_counts(spark, f"{out}/clean", f"{out}/rejected")
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
-    return files.read_back(spark, f"{out}/clean", kept)
-
-
 def clean_visit_register(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the whole register into ``out`` (clean, rejected, counts) and return the clean rows.
+    """Clean the whole register into ``out`` and return the clean rows.
 
-    ``out`` defaults to a new folder under the shared scratch folder.
+    ``<out>/rows`` holds the roster by source, with ``unresolved_village`` as
+    ``reject_reason`` of rows without a known village, and ``<out>/counts`` the rows read,
+    kept and rejected per source.  A rerun replaces the sources that it reads and no
+    others.  ``out`` defaults to a new folder under the shared scratch folder.
     """
     out = out or fresh_dir(spark, "clean_visit_register")
-    return write_clean_run(spark, canonical_roster(spark, root), out).select(*CLEAN_COLUMNS)
+    reason = F.when(F.col("village_id").isNull(), F.lit("unresolved_village"))
+    rows = canonical_roster(spark, root).withColumn("reject_reason", reason)
+    return files.write_checked_rows(rows, out).select(*CLEAN_COLUMNS)
 
 
 def normalize_national_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -351,11 +337,18 @@ def lookup_district_codes(spark: SparkSession, root: str) -> DataFrame:
     return lookup.lookup_code(rows, "district_text", dim, "district_id").select("source", "row_idx", "district_id")
 
 
-def filter_resolved_villages(spark: SparkSession, root: str) -> DataFrame:
-    """Each row marked kept (village and district resolved) or rejected with a reason."""
+def filter_resolved_villages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each row marked kept (village and district resolved) or rejected with a reason.
+
+    Writes the marked rows to ``out``, kept and rejected ones as separate tables, and returns both.
+    """
+    out = out or fresh_dir(spark, "resolved_villages")
     h = lookup_village_hierarchy(spark, root)
     reason = F.when(F.col("village_id").isNull(), "no_village").when(F.col("district_id").isNull(), "no_district")
-    return h.select("source", "row_idx", reason.isNull().alias("kept"), reason.alias("reject_reason"))
+    marked = cut_lineage(h.select("source", "row_idx", reason.isNull().alias("kept"), reason.alias("reject_reason")))
+    marked.where("kept").write.mode("overwrite").parquet(f"{out}/kept")
+    marked.where("NOT kept").write.mode("overwrite").parquet(f"{out}/rejected")
+    return spark.read.schema(marked.schema).parquet(f"{out}/kept", f"{out}/rejected")
 
 
 def filter_plausible_vitals(spark: SparkSession, root: str, min_kg: float = 20, min_cm: float = 100) -> DataFrame:

@@ -393,10 +393,10 @@ def sheet_roster(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean every roster sheet into ``out`` and return the clean rows.
 
-    Writes, under ``out``: ``clean`` (rows whose village is known, partitioned by
-    source, replacing only the sources of this run), ``rejected`` (the rest with
-    ``reject_reason``: ``unresolved_village`` for a village cell that matches no
-    village, ``no_village`` when the program has no default), ``skipped_sheets``
+    Writes, under ``out``: ``rows`` (partitioned by source, replacing only the sources
+    of this run; ``reject_reason`` is NULL when the village is known, else
+    ``unresolved_village`` for a village cell that matches no village, or
+    ``no_village`` when the program has no default), ``skipped_sheets``
     (sheets left out and why) and ``counts`` (per source: rows read, kept and
     rejected).  ``out`` defaults to a new folder under the shared scratch folder.
     """
@@ -405,18 +405,13 @@ def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None)
     # The age rule needs per-file totals; applying it to the staged rows avoids
     # computing the projection twice.
     staged = age_filtered(cut_lineage(roster)).select(*CLEAN_COLUMNS)
-    kept = staged.where(F.col("village_id").isNotNull())
     reason = F.when(F.col("village_from") == "lookup", F.lit("unresolved_village")).otherwise(F.lit("no_village"))
-    rejected = staged.where(F.col("village_id").isNull()).withColumn("reject_reason", reason)
-    files.write_partitioned(kept, f"{out}/clean")
-    files.write_partitioned(rejected, f"{out}/rejected")
+    rows = staged.withColumn("reject_reason", F.when(F.col("village_id").isNull(), reason))
     skipped = bindings.where(F.col("skip_reason").isNotNull()).select(
         *SHEET, "sheet_name", "program", "skip_reason", "missing"
     )
     skipped.write.mode("overwrite").parquet(f"{out}/skipped_sheets")
-    counts = files.kept_rejected_counts(spark, f"{out}/clean", f"{out}/rejected")
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
-    return files.read_back(spark, f"{out}/clean", kept)
+    return files.write_checked_rows(rows, out)
 
 
 def sheet_cleaning_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -200,14 +200,11 @@ def headerless_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_headerless_registers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean ID-first registers end to end; write the clean table by source and the rejects."""
+    """Clean ID-first registers end to end; write all rows by source, rejected ones with a reason."""
     out = out or fresh_dir(spark, "headerless")
-    resolved = cut_lineage(headerless_clean(spark, root))
-    kept = resolved.where(F.col("village_id").isNotNull()).select(*HEADERLESS_COLUMNS)
-    rejected = resolved.where(F.col("village_id").isNull()).withColumn("reject_reason", F.lit("unresolved_village"))
-    files.write_partitioned(kept, f"{out}/clean")
-    files.write_partitioned(rejected, f"{out}/rejected")
-    return files.read_back(spark, f"{out}/clean", kept)
+    reason = F.when(F.col("village_id").isNull(), F.lit("unresolved_village"))
+    rows = headerless_clean(spark, root).withColumn("reject_reason", reason)
+    return files.write_checked_rows(rows, out).select(*HEADERLESS_COLUMNS)
 
 
 def union_sheet_rosters(spark: SparkSession, root: str) -> DataFrame:

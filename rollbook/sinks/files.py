@@ -9,8 +9,10 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def clustered(df: DataFrame, by: str = "source", order: str | None = "row_idx") -> DataFrame:
@@ -24,10 +26,18 @@ def clustered(df: DataFrame, by: str = "source", order: str | None = "row_idx")
     return df.repartitionByRange(*keys)
 
 
-def write_partitioned(
-    df: DataFrame, path: str, by: str = "source", fmt: str = "parquet", order: str | None = "row_idx"
-) -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``.
+def read_if_present(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def write_partitioned(df: DataFrame, path: str, by: str = "source", order: str | None = "row_idx") -> None:
+    """Write ``df`` as Parquet partitioned by ``by``, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite makes a rerun over some sources leave the other
     sources' folders untouched.  Rows are clustered first (see ``clustered``).
@@ -37,9 +47,28 @@ def write_partitioned(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
-        .format(fmt)
-        .save(path)
+        .parquet(path)
+    )
+
+
+def write_checked_rows(rows: DataFrame, out: str) -> DataFrame:
+    """Store a cleaning run and return the accepted rows of all runs.
+
+    ``rows`` holds accepted rows (``reject_reason`` NULL) and rejected ones.  Both go to
+    ``<out>/rows``, partitioned by source.  One write thus replaces all that an earlier
+    run stored for a source, also when its rows have since moved from one side to
+    the other.  ``<out>/counts`` holds the rows read, kept and rejected per stored source.
+    """
+    spark = rows.sparkSession
+    write_partitioned(rows, f"{out}/rows")
+    stored = read_back(spark, f"{out}/rows", rows)
+    counts = stored.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("reject_reason").isNull()).alias("kept"),
+        F.count("reject_reason").alias("rejected"),
     )
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    return stored.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -76,38 +105,19 @@ VERSION_COLUMN = "version"
 def write_new_version(df: DataFrame, path: str) -> str:
     """Add ``df`` as a new version of the table at ``path`` and return the version tag.
 
-    Each version is a separate ``version=<tag>`` partition written by one job, and
-    a job's files appear only when it commits, so readers of ``read_latest_version``
-    see either the previous or the new table, never a mix.
+    The rows go to ``<path>/rows/<tag>``.  When all are there, one file added to
+    ``<path>/versions`` makes the version current, so ``read_latest_version``
+    sees either the previous or the new table, never a mix.
     """
     tag = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.withColumn(VERSION_COLUMN, F.lit(tag)).write.mode("append").partitionBy(VERSION_COLUMN).parquet(path)
+    df.write.parquet(f"{path}/rows/{tag}")
+    marker = df.sparkSession.range(1).select(F.lit(tag).alias(VERSION_COLUMN))
+    marker.coalesce(1).write.mode("append").parquet(f"{path}/versions")
     return tag
 
 
-def read_latest_version(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The most recent committed version of a table written by ``write_new_version``."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(f"{schema}, {VERSION_COLUMN} string")
-    df = r.parquet(path)
-    latest = df.agg(F.max(VERSION_COLUMN)).first()[0]
-    return df.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
-
-
-def kept_rejected_counts(spark: SparkSession, clean: str, rejected: str, by: str = "source") -> DataFrame:
-    """Per ``by`` value: rows read, kept and rejected, counted from two written partitioned tables.
-
-    Only the partition column is read, so the count comes from file metadata.
-    Counting what is stored (not what one run wrote) keeps the totals right
-    after a rerun that replaced some partitions.
-    """
-    def part(path: str, kept: bool) -> DataFrame:
-        return spark.read.schema(f"{by} string").parquet(path).select(by, F.lit(kept).alias("_kept"))
-
-    both = part(clean, True).unionByName(part(rejected, False))
-    return both.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_kept")).alias("kept"),
-        F.count_if(~F.col("_kept")).alias("rejected"),
-    )
+def read_latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The newest complete version of a table written by ``write_new_version``; None when there is none."""
+    versions = read_if_present(spark, f"{path}/versions", f"{VERSION_COLUMN} string")
+    latest = versions.agg(F.max(VERSION_COLUMN)).first()[0] if versions is not None else None
+    return spark.read.schema(schema).parquet(f"{path}/rows/{latest}") if latest else None

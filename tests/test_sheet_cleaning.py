@@ -141,7 +141,7 @@ def test_every_layout_is_bound_and_cleaned(built):
 
 def test_rejects_and_skipped_sheets(spark, built):
     _, out, _ = built
-    rejected = {(r.source.split("/")[2], r.row_idx, r.reject_reason) for r in spark.read.parquet(f"{out}/rejected").collect()}
+    rejected = {(r.source.split("/")[2], r.row_idx, r.reject_reason) for r in spark.read.parquet(f"{out}/rows").where("reject_reason IS NOT NULL").collect()}
     # The two-level program has no default village; IWAN's village matches none.  No age in
     # IWAN's file is all digits, so the age filter keeps both of its rows.
     assert rejected == {("school_two_level", 6, "no_village"), ("register_id_first", 2, "unresolved_village")}
@@ -155,7 +155,7 @@ def test_counts_reconcile_with_outputs(spark, built):
     _, out, got = built
     counts = spark.read.parquet(f"{out}/counts")
     total = counts.agg(F.sum("rows_read"), F.sum("kept"), F.sum("rejected")).first()
-    n_rejected = spark.read.parquet(f"{out}/rejected").count()
+    n_rejected = spark.read.parquet(f"{out}/rows").where("reject_reason IS NOT NULL").count()
     assert (total[0], total[1], total[2]) == (len(got) + n_rejected, len(got), n_rejected)
 
 
@@ -163,7 +163,7 @@ def test_odd_tables_keep_every_row_accounted(spark, odd_dir, tmp_path):
     out = str(tmp_path / "out")
     clean = sheet_cleaning.clean_sheet_rosters(spark, odd_dir, out)
     kept = clean.count()
-    rejected = spark.read.schema("source string, reject_reason string").parquet(f"{out}/rejected").count()
+    rejected = spark.read.schema("source string, reject_reason string").parquet(f"{out}/rows").where("reject_reason IS NOT NULL").count()
     read = spark.read.schema("source string, rows_read bigint").parquet(f"{out}/counts").agg(F.sum("rows_read")).first()[0] or 0
     assert kept + rejected == read
     assert clean.select("source", "sheet_idx", "row_idx").distinct().count() == kept
@@ -172,7 +172,7 @@ def test_odd_tables_keep_every_row_accounted(spark, odd_dir, tmp_path):
 def test_summary_accounts_for_every_sheet_and_row(spark, built):
     root, out, got = built
     summary = {(r.program, r.status): (r.sheets, r.data_rows, r.located_rows) for r in sheet_cleaning.sheet_cleaning_summary(spark, root).collect()}
-    n_rejected = spark.read.parquet(f"{out}/rejected").count()
+    n_rejected = spark.read.parquet(f"{out}/rows").where("reject_reason IS NOT NULL").count()
     assert sum(v[1] for v in summary.values()) == len(got) + n_rejected
     assert sum(v[2] for v in summary.values()) == len(got)
     assert summary[("school_fixed", "missing_columns")] == (1, 0, 0)

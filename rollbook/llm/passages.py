@@ -264,9 +264,11 @@ def without_passages(docs: DataFrame) -> DataFrame:
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [cut(s.as_py(), t.as_py()) if s.is_valid else t.as_py() for s, t in zip(batch.column("cut_spans"), batch.column("text"))]
             kept = [c for c in batch.schema.names if c != "cut_spans"]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in kept], names=kept)
+            for lo, hi in slices(batch.column("text")):
+                part = batch.slice(lo, hi - lo)
+                texts = [cut(s.as_py(), t.as_py()) if s.is_valid else t.as_py() for s, t in zip(part.column("cut_spans"), part.column("text"))]
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in kept], names=kept)
 
     keyed = docs.withColumn("text_key", F.xxhash64("text")).join(repeated, "text_key", "left").join(spans, "text_key", "left")
     copy = (F.col("doc_id") > F.col("first_id")) & (word_count() >= PASSAGE_WORDS)

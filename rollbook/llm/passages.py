@@ -37,37 +37,40 @@ def slide(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(done[: len(x) - width + 1], done[width - size :][: len(x) - width + 1])
 
 
-def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, left end and right end of each least value whose window has at least ``width`` values.
+def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First place, last place, left end and right end of each least value whose window has at least ``width`` values.
 
-    Zeros separate texts; no window crosses one. Equal least values of one window count as one, at the first of them. A place has such a window just when it is the least of some stretch of that
+    Zeros separate texts; no window crosses one. A place has such a window just when it is the least of some stretch of that
     width, and the nearest smaller values on both sides are then such places too, so one pass over these few places is enough.
+    A value that occurs again has a window at every place, which ends before the next one. Only places at most a shingle apart
+    share a window: the text between them repeats one word or short phrase.
     """
     if len(values) < width:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     least = slide(values, width, np.minimum)
     edge = np.zeros(width - 1, values.dtype)
     places = np.flatnonzero(slide(np.concatenate([edge, least, edge]), width, np.maximum) == values)
     where, value = places.tolist(), values[places].tolist()
     left, right, stack = [-1] * len(where), [len(values)] * len(where), []
-    real = values[places] > 0
+    real, last = values[places] > 0, places.copy()
     for i, v in enumerate(value):
-        while stack and value[stack[-1]] > v:
+        while stack and (value[stack[-1]] > v or value[stack[-1]] == v and where[i] - last[stack[-1]] > SHINGLE):
             right[stack.pop()] = where[i]
         if stack and v and value[stack[-1]] == v:
-            real[i] = False
+            real[i], last[stack[-1]] = False, where[i]
             continue
         if stack:
             left[i] = where[stack[-1]]
         stack.append(i)
-    return places[real], np.array(left, np.int64)[real] + 1, np.array(right, np.int64)[real] - 1
+    return places[real], last[real], np.array(left, np.int64)[real] + 1, np.array(right, np.int64)[real] - 1
 
 
 def windows(docs: DataFrame) -> DataFrame:
-    """(key, text_key, place) for every compact window of every text.
+    """(key, text_key, place, run) for every compact window of every text.
 
     ``place`` packs the shingle's position, how far the window reaches to both sides (a longer reach is covered by
-    the windows nested in it) and the number of the hash function.
+    the windows nested in it) and the number of the hash function. ``run`` is the distance from the first to the last place
+    of a repeated word or phrase, else 0; the reach to the right counts from the last.
     """
     width = PASSAGE_WORDS - SHINGLE + 1
     factors = mix(np.arange(HASHES, dtype=np.uint64) + np.uint64(500)) | np.uint64(1)
@@ -84,14 +87,15 @@ def windows(docs: DataFrame) -> DataFrame:
                 back[spot] = np.arange(len(found))
                 for k, factor in enumerate(factors):
                     values[spot] = np.maximum(found * factor, np.uint64(1))
-                    place, left, right = compact_windows(values, width)
+                    place, last, left, right = compact_windows(values, width)
                     i = back[place]
-                    packed = (i - at[row[i]]) << 32 | np.minimum(place - left, REACH) << 18 | np.minimum(right - place, REACH) << 4 | k
+                    packed = (i - at[row[i]]) << 32 | np.minimum(place - left, REACH) << 18 | np.minimum(right - last, REACH) << 4 | k
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(mix(found[i] + np.uint64(k)).view(np.int64)), pa.array(keys[lo + row[i]]), pa.array(packed)], names=["key", "text_key", "place"]
+                        [pa.array(mix(found[i] + np.uint64(k)).view(np.int64)), pa.array(keys[lo + row[i]]), pa.array(packed), pa.array(last - place)],
+                        names=["key", "text_key", "place", "run"],
                     )
 
-    return docs.select("text_key", "text").mapInArrow(find, "key long, text_key long, place long")
+    return docs.select("text_key", "text").mapInArrow(find, "key long, text_key long, place long, run long")
 
 
 def meeting_stretches(found: DataFrame, parts: int) -> DataFrame:
@@ -100,13 +104,13 @@ def meeting_stretches(found: DataFrame, parts: int) -> DataFrame:
     All texts with a shingle in common are compared with the first and the last of them, not with each other.
     """
     dealt = found.repartition(parts, "key")
-    ends = dealt.groupBy("key").agg(F.min(F.struct("text_key", "place")).alias("first"), F.max(F.struct("text_key", "place")).alias("last"))
+    ends = dealt.groupBy("key").agg(F.min(F.struct("text_key", "place", "run")).alias("first"), F.max(F.struct("text_key", "place", "run")).alias("last"))
     ends = ends.where("first.text_key < last.text_key")
     other = F.explode(F.array("first", "last")).alias("other")
-    pairs = dealt.join(ends, "key").select("text_key", "place", other).where("text_key <> other.text_key")
-    mine = F.struct("text_key", "place")
+    pairs = dealt.join(ends, "key").select("text_key", "place", "run", other).where("text_key <> other.text_key")
+    mine = F.struct("text_key", "place", "run")
     pairs = pairs.select(F.least(mine, "other").alias("a"), F.greatest(mine, "other").alias("b"))
-    hits = pairs.groupBy(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).agg(F.collect_set(F.struct("a.place", F.col("b.place").alias("b_place"))).alias("hits"))
+    hits = pairs.groupBy(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).agg(F.collect_set(F.struct("a.place", "a.run", F.col("b.place").alias("b_place"), F.col("b.run").alias("b_run"))).alias("hits"))
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +120,10 @@ def meeting_stretches(found: DataFrame, parts: int) -> DataFrame:
                 for h in hit:
                     p, q = h["place"], h["b_place"]
                     before, after = min(p >> 18 & REACH, q >> 18 & REACH), min(p >> 4 & REACH, q >> 4 & REACH)
-                    spans.append(((p >> 32) - before, (p >> 32) + after, (q >> 32) - before, (q >> 32) + after, {p & 15}))
+                    if h["run"] or h["b_run"]:  # a passage may begin or end within the repeated phrase
+                        before, after = before + SHINGLE, after + SHINGLE
+                    p_last, q_last = (p >> 32) + h["run"], (q >> 32) + h["b_run"]
+                    spans.append((max(0, (p >> 32) - before), p_last + after, max(0, (q >> 32) - before), q_last + after, {p & 15}))
                 spans.sort(key=lambda s: s[:4])
                 merged = [spans[0]]
                 for s in spans[1:]:

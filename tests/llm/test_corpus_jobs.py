@@ -59,6 +59,19 @@ def test_passages_are_cut_once(corpus, nothing):
     assert passages.without_passages(nothing).count() == 0
 
 
+def test_every_copy_of_a_passage_is_cut(spark):
+    """A passage twice in a row, and a repeated phrase of different length, each against a text that ends with it."""
+    rows, shared = [], []
+    for k in range(12):
+        passage = words(100 + k, 50) if k < 8 else words(100 + k, k - 7) * 60
+        shared.append([" ".join(passage[i : i + 10]) for i in range(0, 50, 10)])
+        rows.append((2 * k, " ".join([*words(200 + k, 60), *passage, *passage, *words(300 + k, 60)])))
+        rows.append((2 * k + 1, " ".join([*words(400 + k, 60), *passage])))
+    left = {r.doc_id: r.text for r in passages.without_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, parts in enumerate(shared):
+        assert [sum(part in left[i] for i in (2 * k, 2 * k + 1)) for part in parts] == [1] * 5, k
+
+
 def test_benchmark_items_are_found(spark, corpus, nothing):
     items = spark.createDataFrame([(1, " ".join(words(2, 70)[10:50])), (2, " ".join(words(99, 30))), (3, None), (4, "")], "item_id long, text string")
     found = decontamination.contaminated(corpus, items).collect()

@@ -139,10 +139,24 @@ def meeting_stretches(found: DataFrame, parts: int) -> DataFrame:
     return hits.where(F.size("hits") >= SHARED).mapInArrow(overlap, "a long, b long, a_from long, a_to long, b_from long, b_to long")
 
 
+def longest_part(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int]:
+    """First and last index of the longest part of a row of shared shingles that reaches ``SIMILARITY``.
+
+    ``ours`` and ``theirs`` are their places in both texts. The similarity s = same / (left + right - same) is at least S just when
+    (1 + S) * same - S * (left + right) >= 0, a sum over shared shingles and the gaps between them.
+    """
+    gaps = np.diff(ours) - 1 + np.abs(np.diff(theirs) - 1)
+    total = np.cumsum(1 - SIMILARITY - SIMILARITY * np.append(0, gaps))
+    highest = np.maximum.accumulate(total[::-1])
+    end = len(ours) - 1 - np.searchsorted(highest, total - (1 - SIMILARITY) - 1e-9)
+    first = int(np.argmax(ours[end] - ours))
+    return first, int(end[first])
+
+
 def matching_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, float]]:
     """Passages of ``b`` that are also in ``a``: first and last shingle in ``b``, first shingle in ``a`` and similarity.
 
-    Shared shingles with few others between them form a passage. If its similarity is too low, its unbroken runs are tried.
+    Shared shingles with few others between them form a passage. If its similarity is too low, its longest parts that are similar enough are taken.
     """
     order = np.argsort(a, kind="stable")
     at = order[np.minimum(np.searchsorted(a[order], b), len(a) - 1)]
@@ -157,18 +171,24 @@ def matching_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, flo
     def pieces(places: np.ndarray, gap: int) -> list[np.ndarray]:
         return np.split(places, np.flatnonzero((np.diff(places) > gap + 1) | (np.abs(np.diff(at[places] - places)) > 2 * gap)) + 1)
 
-    for piece in pieces(shared, 2 * SHINGLE) if len(shared) else []:
-        for run in (piece, *pieces(piece, 0)) if len(piece) else ():
-            lo, hi = run[0], run[-1]
-            if hi - lo + SHINGLE < PASSAGE_WORDS:
-                continue
-            left, right = np.unique(a[at[run].min() : at[run].max() + 1]), np.unique(b[lo : hi + 1])
-            same = len(np.intersect1d(left, right, assume_unique=True))
-            alike = same / (len(left) + len(right) - same)
-            if alike >= SIMILARITY:
-                out.append((int(lo), int(hi), int(at[lo]), alike))
-                if run is piece:
-                    break
+    rest = [p for p in pieces(shared, 2 * SHINGLE) if len(p)]
+    while rest:
+        run = rest.pop()
+        lo, hi = run[0], run[-1]
+        if hi - lo + SHINGLE < PASSAGE_WORDS:
+            continue
+        left, right = np.unique(a[at[run].min() : at[run].max() + 1]), np.unique(b[lo : hi + 1])
+        same = len(np.intersect1d(left, right, assume_unique=True))
+        alike = same / (len(left) + len(right) - same)
+        if alike >= SIMILARITY:
+            out.append((int(lo), int(hi), int(at[lo]), alike))
+            continue
+        first, last = longest_part(run, at[run])
+        if last - first + 1 == len(run):  # shingles that occur twice make it less similar than its gaps say
+            cut = int(np.argmax(np.diff(run) - 1 + np.abs(np.diff(at[run]) - 1))) + 1
+            rest += [run[:cut], run[cut:]]
+        elif run[last] - run[first] + SHINGLE >= PASSAGE_WORDS:
+            rest += [part for part in (run[:first], run[first : last + 1], run[last + 1 :]) if len(part)]
     return out
 
 

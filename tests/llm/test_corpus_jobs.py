@@ -7,10 +7,12 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import decontamination, language_id, main_text, neighbours, packing, passages, quality, repeats, sharding, similar
+from rollbook.llm.hashing import shingle_hashes, word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, label string"
 
@@ -72,6 +74,17 @@ def test_every_copy_of_a_passage_is_cut(spark):
         assert [sum(part in left[i] for i in (2 * k, 2 * k + 1)) for part in parts] == [1] * 5, k
 
 
+def test_similar_part_of_an_edited_stretch():
+    """80 words with one change, then 80 with every eighth word replaced: the first part is similar enough, the whole is not."""
+    text = words(7, 160)
+    edited = [w if i != 40 and (i < 80 or i % 8) else f"new{i}" for i, w in enumerate(text)]
+    a, b = (shingle_hashes(*word_hashes(pa.array([" ".join(t)])))[0] for t in (text, edited))
+    for one, other in ((a, b), (b, a), (a[::-1], b[::-1])):
+        [(start, end, kept, alike)] = passages.matching_runs(one, other)
+        assert alike >= passages.SIMILARITY and end - start >= 75 and start == kept
+    assert passages.matching_runs(a, a) == [(0, 155, 0, 1.0)]
+
+
 def test_benchmark_items_are_found(spark, corpus, nothing):
     items = spark.createDataFrame([(1, " ".join(words(2, 70)[10:50])), (2, " ".join(words(99, 30))), (3, None), (4, "")], "item_id long, text string")
     found = decontamination.contaminated(corpus, items).collect()

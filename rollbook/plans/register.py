@@ -181,7 +181,7 @@ def clean_visit_register(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_dir(spark, "clean_visit_register")
     reason = F.when(F.col("village_id").isNull(), F.lit("unresolved_village"))
     rows = canonical_roster(spark, root).withColumn("reject_reason", reason)
-    return files.write_checked_rows(rows, out).select(*CLEAN_COLUMNS)
+    return files.write_checked_rows(rows, out, read_table(spark, root, "visit_register")).select(*CLEAN_COLUMNS)
 
 
 def normalize_national_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -488,6 +488,32 @@ def person_visit_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def visits_in_several_files(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of one person (16-digit ID) on one day that two or more roster files report.
+
+    Equal reports are counted together first, so an ID that very many rows share is mostly reduced before the shuffle.
+    """
+    rows = located_lines(spark, root, ["nik", "patient_name", "visit_date_text"]).select(
+        text.national_id("nik").alias("national_id"),
+        dates.parse_visit_date("visit_date_text").alias("visit_date"),
+        "source",
+        text.normalize_name("patient_name", tokens=("NAN",)).alias("name"),
+        "village_id",
+    )
+    visit = ["national_id", "visit_date"]
+    reports = rows.where(text.is_16_digits("national_id") & F.col("visit_date").isNotNull()).groupBy(*rows.columns).count()
+    return (
+        reports.groupBy(*visit)
+        .agg(
+            F.countDistinct("source").alias("files"),
+            F.sum("count").alias("records"),
+            F.array_sort(F.collect_set("name")).alias("names"),
+            F.array_sort(F.collect_set("village_id")).alias("villages"),
+        )
+        .where(F.col("files") >= 2)
+    )
+
+
 def conflicting_person_records(spark: SparkSession, root: str) -> DataFrame:
     """16-digit IDs recorded with several names or several birth dates."""
     rows = register_rows(spark, root).select(
@@ -579,13 +605,13 @@ def rejected_rows_by_reason(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_persons_per_village(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct national IDs per resolved village (HyperLogLog++, mergeable partials)."""
+def approx_distinct_persons_per_village(spark: SparkSession, root: str, lg_config: int = 14) -> DataFrame:
+    """Estimated distinct national IDs per resolved village, from mergeable sketches that are exact for small counts."""
     k = village_keys(spark, root).select("village_id", text.national_id("nik").alias("nid"))
     return (
         k.where(F.col("village_id").isNotNull() & F.col("nid").isNotNull())
         .groupBy("village_id")
-        .agg(F.approx_count_distinct("nid", rsd).alias("persons"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("nid", lg_config)).alias("persons"))
     )
 
 

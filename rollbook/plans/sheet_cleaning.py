@@ -411,7 +411,7 @@ def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None)
         *SHEET, "sheet_name", "program", "skip_reason", "missing"
     )
     skipped.write.mode("overwrite").parquet(f"{out}/skipped_sheets")
-    return files.write_checked_rows(rows, out)
+    return files.write_checked_rows(rows, out, bindings)
 
 
 def sheet_cleaning_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -204,7 +204,7 @@ def clean_headerless_registers(spark: SparkSession, root: str, out: str | None =
     out = out or fresh_dir(spark, "headerless")
     reason = F.when(F.col("village_id").isNull(), F.lit("unresolved_village"))
     rows = headerless_clean(spark, root).withColumn("reject_reason", reason)
-    return files.write_checked_rows(rows, out).select(*HEADERLESS_COLUMNS)
+    return files.write_checked_rows(rows, out, cells(spark, root)).select(*HEADERLESS_COLUMNS)
 
 
 def union_sheet_rosters(spark: SparkSession, root: str) -> DataFrame:

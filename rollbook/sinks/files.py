@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollbook.session import cut_lineage
+
 
 def clustered(df: DataFrame, by: str = "source", order: str | None = "row_idx") -> DataFrame:
     """``df`` range-partitioned on ``(by, order)`` so each task holds contiguous runs of ``by``.
@@ -51,21 +53,35 @@ def write_partitioned(df: DataFrame, path: str, by: str = "source", order: str |
     )
 
 
-def write_checked_rows(rows: DataFrame, out: str) -> DataFrame:
+def clear_emptied(rows: DataFrame, read: DataFrame, path: str) -> DataFrame:
+    """``rows`` with one marker row (no ``row_idx``, reason ``no_rows``) per stored source that was read again and has no rows now.
+
+    Writing the marker replaces the rows that an earlier run stored for the source.  A first run has nothing to clear.
+    """
+    stored = read_if_present(rows.sparkSession, path, "source string")
+    if stored is None:
+        return rows
+    again = stored.distinct().join(read.select("source").distinct(), "source", "left_semi")
+    emptied = cut_lineage(again.join(rows.select("source").distinct(), "source", "left_anti"))
+    return rows.unionByName(emptied.withColumn("reject_reason", F.lit("no_rows")), allowMissingColumns=True)
+
+
+def write_checked_rows(rows: DataFrame, out: str, read: DataFrame | None = None) -> DataFrame:
     """Store a cleaning run and return the accepted rows of all runs.
 
     ``rows`` holds accepted rows (``reject_reason`` NULL) and rejected ones.  Both go to
     ``<out>/rows``, partitioned by source.  One write thus replaces all that an earlier
     run stored for a source, also when its rows have since moved from one side to
-    the other.  ``<out>/counts`` holds the rows read, kept and rejected per stored source.
+    the other.  ``read`` names in ``source`` what the run has read; a source without any rows left loses its old ones.
+    ``<out>/counts`` holds the rows read, kept and rejected per stored source.
     """
     spark = rows.sparkSession
-    write_partitioned(rows, f"{out}/rows")
+    write_partitioned(rows if read is None else clear_emptied(rows, read, f"{out}/rows"), f"{out}/rows")
     stored = read_back(spark, f"{out}/rows", rows)
     counts = stored.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows_read"),
+        F.count("row_idx").alias("rows_read"),
         F.count_if(F.col("reject_reason").isNull()).alias("kept"),
-        F.count("reject_reason").alias("rejected"),
+        F.count_if(F.col("row_idx").isNotNull() & F.col("reject_reason").isNotNull()).alias("rejected"),
     )
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     return stored.where(F.col("reject_reason").isNull()).drop("reject_reason")

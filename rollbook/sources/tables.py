@@ -59,6 +59,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "village_aliases": _schema(("alias", S), ("village_name", S)),
     "facility_codes": _schema(("code", S), ("name", S)),
+    "workbook_files": _schema(("source", S), ("content", T.BinaryType())),
     "lookup_responses": _schema(("district_id", S), ("fetched_at", TS), ("status", I), ("body", S)),
 }
 

@@ -1,15 +1,16 @@
 """Exact removal of long byte strings that occur more than once in a corpus.
 
-A string of ``LENGTH`` bytes that starts at two places contains the same anchors there: 200-byte strings whose hash is
-the least around them. Anchors are few, so counting them finds the regions that can hold a repeat. Only there, every
-``LENGTH``-byte string gets a hash, and tasks that each own a part of the hash range report which
-hashes occurred more than once.
+Every string of ``LENGTH`` bytes belongs to an anchor: the 200-byte string inside it with the least hash, the first of equals. Equal
+strings have equal anchors at the same place inside them. The strings of one anchor start side by side, so one row stands for all
+of them: a group with a core, the bytes that all its strings share, and the bytes that they cover together. A core that occurs once
+rules out repeats, and equal covered bytes make every string a repeat. Only where equal cores have different surroundings, at the ends of a
+repeat, are groups cut into shorter ones, and those into single strings, one time for each different surrounding.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,15 @@ from rollbook.session import cut_lineage, ship_package, table_path
 
 LENGTH = 400
 ANCHOR = 200
+GROUP = 14  # about the root of the number of strings of an anchor, which keeps the rows of both cuts few
 _CODE = mix(np.arange(256, dtype=np.uint64) + np.uint64(9000))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def string_hashes(text: bytes, length: int) -> np.ndarray:
-    """A hash of every ``length``-byte string of the text, by the place where it starts."""
-    if len(text) < length:
-        return np.zeros(0, np.uint64)
+def string_hasher(text: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the strings of ``text`` between given places."""
     if len(_powers[0]) <= len(text):
         size = 1 << len(text).bit_length()
         for k, factor in enumerate((_BASE, _INVERSE)):
@@ -40,111 +40,162 @@ def string_hashes(text: bytes, length: int) -> np.ndarray:
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(_CODE[np.frombuffer(text, np.uint8)] * _powers[0][: len(text)], out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * _powers[1][: len(text) - length + 1])
+    return lambda start, end: mix((sums[end] - sums[start]) * _powers[1][start])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: every string of ``LENGTH`` bytes contains one, and equal strings contain equal ones."""
-    hashes, width = string_hashes(text, ANCHOR), LENGTH - ANCHOR + 1
-    if len(hashes) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def packed(anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A group's anchor and the first and last start of its strings as one number; all lie within 200 bytes."""
+    return (anchor << 16) | ((anchor - first) << 8) | (anchor - last)
+
+
+def unpacked(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    anchor = groups >> 16
+    return anchor, anchor - ((groups >> 8) & 255), anchor - (groups & 255)
+
+
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cores, covered bytes (both hashed) and groups of all strings of the text, by anchor."""
+    strings = len(text) - LENGTH + 1
+    if strings < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashed, width = string_hasher(text), LENGTH - ANCHOR + 1
+    places = np.arange(len(text) - ANCHOR + 1)
+    hashes = hashed(places, places + ANCHOR)
+    least = slide(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    places = np.flatnonzero(slide(np.concatenate([edge, slide(hashes, width, np.minimum), edge]), width, np.maximum) == hashes)
-    return places, hashes[places]
+    places = np.flatnonzero(slide(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
+    own = np.searchsorted(places, np.arange(strings))
+    open_strings = np.flatnonzero(hashes[places[own]] != least)
+    while len(open_strings):
+        own[open_strings] += 1
+        open_strings = open_strings[hashes[places[own[open_strings]]] != least[open_strings]]
+    first = np.flatnonzero(np.diff(own, prepend=-1))
+    last = np.append(first[1:], strings) - 1
+    groups = packed(places[own[first]], first, last)
+    return hashes[places[own[first]]], shaped(hashed(first, last + LENGTH), groups), groups
 
 
-def suspect_starts(size: int, places: list[int]) -> np.ndarray:
-    """Starts of the strings of ``LENGTH`` bytes that contain one of the repeated anchors."""
-    change = np.zeros(size + 2, np.int64)
-    places = np.asarray(places)
-    np.add.at(change, np.maximum(places - (LENGTH - ANCHOR), 0), 1)
-    np.add.at(change, np.minimum(places, size) + 1, -1)
-    return np.flatnonzero(np.cumsum(change)[: max(0, size - LENGTH + 1)] > 0)
+def shaped(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Hashes of covered bytes that also tell where the anchor and the strings lie in them."""
+    return mix(hashes ^ mix((groups & 0xFFFF).astype(np.uint64)))
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """(text_key, n_bytes, n_removed, n_spans, kept_sha256) for every different text.
+NAMES = ["core", "covered", "text_key", "place"]
+ROWS = "core long, covered long, text_key long, place long"
 
-    Equal texts are handled once: if a text of at least ``LENGTH`` bytes occurs twice, all of it goes.
-    """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
-                places, hashes = anchors(text.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(places), key)), pa.array(places)], names=["anchor", "text_key", "place"])
-
-    marked = docs.select("text_key", "text").where(F.octet_length("text") >= LENGTH).mapInArrow(mark, "anchor long, text_key long, place long")
-    seen = F.struct("text_key", "place")
-    repeated = marked.groupBy("anchor").agg(F.min(seen).alias("a"), F.max(seen).alias("b")).where("a < b").select("anchor")
-    suspects = cut_lineage(marked.join(repeated, "anchor").groupBy("text_key").agg(F.collect_set("place").alias("places")))
-    held = texts.join(suspects, "text_key", "left")
-
-    def hashes_by_part(text: bytes, places: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        starts = suspect_starts(len(text), places)
-        found = string_hashes(text, LENGTH)[starts]
-        part = (found % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        return starts[order], found[order], part[order], np.flatnonzero(np.diff(part[order], prepend=-1, append=parts))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text, places in zip(batch.column("text_key").to_pylist(), batch.column("text"), batch.column("places")):
-                _, found, part, cuts = hashes_by_part(text.as_py(), places.as_py())
-                if len(found):
-                    rows = [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                    yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array([key] * len(rows)), pa.array(rows, pa.binary())], names=["part", "text_key", "found"])
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts_read := list(batches):
-            rows = pa.Table.from_batches(parts_read)
-            blobs = rows["found"].to_pylist()
-            every = np.frombuffer(b"".join(blobs), np.uint64)
-            ordered = np.sort(every)
-            twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-            again = np.isin(every, twice)
-            at = np.cumsum([0, *(len(b) // 8 for b in blobs)])
-            bits = [np.packbits(again[a:b]).tobytes() for a, b in zip(at[:-1], at[1:])]
-            out = pa.table([rows["part"].combine_chunks(), rows["text_key"].combine_chunks(), pa.array(bits, pa.binary())], names=["part", "text_key", "again"])
-            yield from out.to_batches(max_chunksize=50_000)
-
-    dealt = held.where("places is not null").select("text_key", "text", "places").mapInArrow(deal, "part long, text_key long, found binary")
-    judged = dealt.repartition(parts, "part").mapInArrow(judge, "part long, text_key long, again binary")
-    answers = judged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("part", "again"))).alias("answers"))  # in one plan with the texts, which are then shuffled once
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The groups of all texts by anchor."""
+    for batch in batches:
+        found = [anchors(text.as_py()) for text in batch.column("text")]
+        if found:
+            core, covered, groups = (np.concatenate(c) for c in zip(*found))
+            keys = np.repeat(batch.column("text_key").to_numpy(), [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (core.view(np.int64), covered.view(np.int64), keys, groups)], names=NAMES)
+
+
+def cut_groups(texts: DataFrame, asked: DataFrame, size: int) -> DataFrame:
+    """The groups in question cut into groups of at most ``size`` strings, at the same places relative to their anchors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, value, copies, places, answer in zip(*(batch.column(c) for c in ("text_key", "text", "copies", "places", "answers"))):
-                text = value.as_py() or b""
-                gone = np.zeros(len(text) + 1, np.int64)
-                if copies.as_py() > 1 and len(text) >= LENGTH:
-                    gone[0], gone[-1] = 1, -1
-                elif answer.is_valid:
-                    starts, found, part, cuts = hashes_by_part(text, places.as_py())
-                    again = [np.unpackbits(np.frombuffer(x["again"], np.uint8), count=b - a) for x, a, b in zip(answer.as_py(), cuts[:-1], cuts[1:])]
-                    hit = starts[np.concatenate(again).astype(bool)]
-                    np.add.at(gone, hit, 1)
-                    np.add.at(gone, hit + LENGTH, -1)
-                away = np.cumsum(gone)[:-1] > 0
-                kept = np.frombuffer(text, np.uint8)[~away].tobytes()
-                spans = int((np.diff(away.astype(np.int8), prepend=0) == 1).sum())
-                out.append((key.as_py(), len(text), int(away.sum()), spans, hashlib.sha256(kept).hexdigest()))
+            for text, asked_groups in zip(batch.column("text"), batch.column("asked")):
+                hashed = string_hasher(text.as_py())
+                cores, groups = (asked_groups.values.field(c).to_numpy() for c in ("core", "place"))
+                anchor, first, last = unpacked(groups)
+                near, far = (anchor - last) // size, (anchor - first) // size
+                row = np.repeat(np.arange(len(groups)), far - near + 1)
+                number = np.arange(len(row)) - np.repeat(np.cumsum(far - near + 1) - far - 1, far - near + 1)
+                anchor, first, last = anchor[row], first[row], last[row]
+                start = anchor - size * number
+                first, last = np.maximum(first, start - size + 1), np.minimum(last, start)
+                pieces = packed(anchor, first, last)
+                core = mix(hashed(start, start - size + 1 + LENGTH) ^ mix(cores.view(np.uint64)[row] + number.astype(np.uint64)))
+                out.append((core.view(np.int64), shaped(hashed(first, last + LENGTH), pieces).view(np.int64), pieces))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["text_key", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                core, covered, groups = (np.concatenate(c) for c in zip(*out))
+                keys = np.repeat(batch.column("text_key").to_numpy(), [len(f[0]) for f in out])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (core, covered, keys, groups)], names=NAMES)
+
+    return texts.join(asked, "text_key").mapInArrow(run, ROWS)
+
 
-    return held.join(answers, "text_key", "left").mapInArrow(remove, "text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without the bytes of all strings of the given groups."""
+    for batch in batches:
+        out = []
+        for doc_id, value, groups in zip(*(batch.column(c) for c in ("doc_id", "text", "groups"))):
+            text = value.as_py()
+            _, first, last = unpacked(np.array(groups.as_py() or [], np.int64))
+            change = np.zeros(len(text) + 1, np.int64)
+            np.add.at(change, first, 1)
+            np.add.at(change, last + LENGTH, -1)
+            away = np.cumsum(change)[:-1] > 0
+            kept = np.frombuffer(text, np.uint8)[~away].tobytes()
+            runs = int((np.diff(away.astype(np.int8), prepend=0) == 1).sum())
+            out.append((doc_id.as_py(), len(text), int(away.sum()), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+        if out:
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=RESULT)
+
+
+RESULT = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+
+
+def with_repeated_core(rows: DataFrame) -> DataFrame:
+    """The groups whose core occurs at two different places; the search for such cores combines inside its tasks first."""
+    place = F.struct("text_key", "place")
+    repeated = rows.groupBy("core").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("core")
+    return rows.join(repeated, "core").distinct()
+
+
+def judge(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(text_key, place) of the groups in which every string is a repeat, and (text_key, asked) of those to be cut further."""
+    surroundings = rows.groupBy("core", "covered").agg(F.min(F.struct("text_key", "place")).alias("one"), F.count("*").alias("n"))
+    whole = rows.join(surroundings.where("n > 1").select("core", "covered"), ["core", "covered"]).select("text_key", "place")
+    several = surroundings.groupBy("core").count().where("count > 1").select("core")
+    asked = surroundings.join(several, "core").groupBy("one.text_key").agg(F.collect_list(F.struct("core", "one.place")).alias("asked"))
+    return whole, asked
+
+
+def repeated_groups(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_key, groups): the groups of strings that all start elsewhere too."""
+    marked = docs.where(F.octet_length("text") >= LENGTH).select("text_key", "text").mapInArrow(mark, ROWS)
+    whole, asked = judge(cut_lineage(with_repeated_core(marked)))
+    whole_short, asked_short = judge(cut_lineage(with_repeated_core(cut_groups(texts, asked, GROUP))))
+    single = with_repeated_core(cut_groups(texts, asked_short, 1)).select("text_key", "place")
+    return whole.unionByName(whole_short).unionByName(single).groupBy("text_key").agg(F.collect_list("place").alias("groups"))
+
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """What is left of every document (doc_id, text, text_key); see ``remove_repeats``.
+
+    A text of at least ``LENGTH`` bytes that several documents have goes as a whole, and a shorter one stays, so these documents are
+    answered without a look at their strings.
+    """
+    texts = docs.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    alone = texts.where("copies = 1").join(repeated_groups(docs, texts), "text_key", "left").select("doc_id", "text", "groups")
+    left = alone.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
+    size = F.octet_length("text").cast("long")
+    goes = size >= LENGTH
+    kept = F.when(goes, F.lit(b"")).otherwise(F.col("text"))
+    copied = docs.groupBy("text_key").count().where("count > 1").select("text_key")
+    copies = docs.select(
+        "doc_id", "text_key", size.alias("n_bytes"), F.when(goes, size).otherwise(0).alias("n_removed"), goes.cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"), kept.cast("string").alias("text"),
+    )
+    return left.unionByName(copies.join(copied, "text_key").select(*RESULT))
 
 
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what is left without every byte covered by a 400-byte string that also starts elsewhere.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept_sha256. Strings are judged on the input and may
-    overlap; matches never cross documents. A null text counts as empty, and texts under 400 bytes stay whole.
+    Returns doc_id, n_bytes (of the input), n_removed, n_spans (removed runs), kept_sha256 and text, the remaining text (a character that a
+    cut has split is left out of it). Strings are judged on the input and may overlap; matches never cross documents. A null text
+    counts as empty, and texts under 400 bytes stay whole.
     """
     ship_package(spark)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", text.alias("text")).withColumn("text_key", F.xxhash64("text"))
-    return docs.select("doc_id", "text_key").join(find_repeats(docs), "text_key").drop("text_key")
+    docs = spark.read.parquet(table_path(root, "documents")).select(F.col("doc_id").cast("long"), text.alias("text"))
+    return find_repeats(docs.withColumn("text_key", F.xxhash64("text")))

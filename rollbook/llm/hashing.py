@@ -76,7 +76,7 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int = 5) -> tuple[np
     factors = mix(np.arange(size, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
     count = np.diff(at)
     sums = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         sums[: len(words) - k] += words[k:] * factors[k]
     out = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     begin = np.concatenate([[0], np.cumsum(out)])

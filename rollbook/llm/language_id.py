@@ -8,7 +8,6 @@ document really has.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from rollbook.session import ship_package, table_path
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Lower-case ASCII letters and all bytes of other scripts stay; everything else separates words.
 _KEPT = np.full(256, 32, np.uint8)
@@ -121,7 +119,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
             data, at = byte_view(batch.column("text"))
             out = []
             for i, text in enumerate(batch.column("text")):
-                if not names or not LETTER.search(text.as_py() or ""):
+                if not names or not any(map(str.isalpha, text.as_py() or "")):
                     out.append((UNKNOWN, 0.0, []))
                     continue
                 chosen, shares = mixture(shared.value, data[at[i] : at[i + 1]])

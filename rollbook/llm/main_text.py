@@ -26,6 +26,7 @@ PARAGRAPH = frozenset("p pre td th li dt dd blockquote h1 h2 h3 h4 h5 h6 figcapt
 NO_TEXT = frozenset(
     "script style head title noscript template textarea select option button form fieldset nav footer aside iframe object svg math canvas audio video dialog menu".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset({"article", "main"})
 # An opening tag on the left ends an open element named on the right, unless a container stands between them.
 ENDS = {tag: ("p",) for tag in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}
@@ -39,6 +40,13 @@ FURNITURE = re.compile(
     re.I,
 )
 
+
+
+def is_furniture(hint: str, in_text: bool) -> bool:
+    """Whether class names, ID and role mark page furniture; for a paragraph of an article, one word that says otherwise is enough."""
+    return bool(FURNITURE.search(hint)) and not (in_text and re.search(r"[a-z]", FURNITURE.sub("", FURNITURE.sub("", hint)), re.I))
+
+
 # A tag that the end of the page cuts off.
 CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
@@ -85,7 +93,7 @@ class PageTree(HTMLParser):
             or "hidden" in about
             or about.get("aria-hidden") == "true"
             or "display:none" in style
-            or (tag not in ARTICLE and tag != "body" and bool(FURNITURE.search(hint)))
+            or (tag not in ARTICLE and tag != "body" and is_furniture(hint, inside and tag in PARAGRAPH))
         )
         self.open.append(len(self.tags) - 1)
         self.links += tag == "a"
@@ -160,7 +168,7 @@ def main_text(html: str | None) -> str:
     kept = [False] * size
     for i in range(size):
         beside = page.parents[i] == page.parents[best] and i and page.tags[best] not in ARTICLE
-        long = page.tags[i] in PARAGRAPH and length[i] >= 80 and linked[i] < length[i] / 4
+        long = page.tags[i] in PARAGRAPH and (length[i] >= 80 or page.tags[i] in HEADINGS) and linked[i] < length[i] / 4
         kept[i] = i == best or kept[page.parents[i]] or (beside and (value[i] >= max(10, value[best] / 5) or long))
     return " ".join(text for owner, text, _ in blocks if kept[owner])
 

@@ -32,7 +32,8 @@ class TokenCoder(dict):
     """Token IDs of a text as little-endian 32-bit numbers.
 
     Where the tokenizer treats every word alone and in lower case, each distinct word is tokenised once
-    and kept; any other tokenizer is given the whole text. Both ways give the same IDs.
+    and kept; any other tokenizer, and any text that spells one of the tokenizer's added tokens, is taken as a whole.
+    Both ways give the same IDs.
     """
 
     KEPT_WORDS = 700_000
@@ -42,9 +43,9 @@ class TokenCoder(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
         spec = json.loads(self.tokenizer.to_str())
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)", re.I)
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         lower = {"type": "Lowercase"} in (spec["normalizer"] or {}).get("normalizers", [])
         self.by_word = lower and splits[0].get("pattern") == {"Regex": WORD_PATTERN}
@@ -66,7 +67,7 @@ class TokenCoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or self.added.search(text):
             return self.whole(text)
         for kept in (self, self.words):
             if len(kept) > self.KEPT_WORDS:

@@ -71,6 +71,34 @@ def lookup_hierarchy(
     return keyed.join(dim, F.col(key) == F.col("_dim_key"), "left").drop("_dim_key")
 
 
+def lookup_within(df: DataFrame, text: Column | str, district: Column | str, village_codes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Attach ``state, village_id, district_id, districts`` from a raw village name and the district code written beside it.
+
+    ``districts`` lists the districts that have a village of this name.  The written district picks among them; without one, the name must
+    lie in a single district.  ``state`` is ``matched``, ``unknown`` (no such village), ``other_district`` (none in the written one)
+    or ``ambiguous`` (several, none written).  The entry latest in file order wins inside a district.
+    """
+    usable = village_codes.where((strip("village_id") != "") & (village_key("village_name") != ""))
+    latest = usable.groupBy(village_key("village_name").alias("_name"), F.col("district_id").alias("_in")).agg(F.max_by("village_id", "entry_idx").alias("_id"))
+    places = latest.groupBy("_name").agg(F.array_sort(F.collect_list(F.struct("_in", "_id"))).alias("_places"))
+    named = with_village_key(df.withColumn("_written", col(district)), text, aliases, "_key")
+    joined = named.join(small_side(places), F.col("_key") == F.col("_name"), "left")
+    fitting = F.filter("_places", lambda p: F.col("_written").isNull() | (p["_in"] == F.col("_written")))
+    state = (
+        F.when(F.col("_places").isNull(), "unknown")
+        .when(F.size("_fitting") == 1, "matched")
+        .when(F.size("_fitting") == 0, "other_district")
+        .otherwise("ambiguous")
+    )
+    found = joined.withColumn("_fitting", fitting).withColumn("state", state).withColumn("_one", F.when(F.col("state") == "matched", F.get("_fitting", F.lit(0))))
+    return (
+        found.withColumn("village_id", F.col("_one._id"))
+        .withColumn("district_id", F.col("_one._in"))
+        .withColumn("districts", F.coalesce("_places._in", F.array().cast("array<string>")))
+        .drop("_written", "_key", "_name", "_places", "_fitting", "_one")
+    )
+
+
 def lookup_code(df: DataFrame, text: Column | str, dimension: DataFrame, out: str) -> DataFrame:
     """Attach ``out``: the code whose normalised name equals the normalised text (NULL if none)."""
     dim = small_side(dimension.select(F.col("name_key").alias("_code_key"), F.col("code").alias(out)))

@@ -337,6 +337,24 @@ def lookup_district_codes(spark: SparkSession, root: str) -> DataFrame:
     return lookup.lookup_code(rows, "district_text", dim, "district_id").select("source", "row_idx", "district_id")
 
 
+def resolve_villages_by_district(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Resolve each row's village by its name and written district together.
+
+    The rows are stored in ``out`` by ``state``, so the unknown, misplaced and ambiguous ones lie apart for a decision.
+    """
+    from rollbook.sources.tables import read_in_file_order
+
+    out = out or fresh_dir(spark, "villages_by_district")
+    rows = register_rows(spark, root).where(~text.is_blank("village_text")).select(*KEY, "village_text", "district_text")
+    districts = lookup.prepare_code_dimension(read_in_file_order(spark, root, "district_codes"))
+    written = lookup.lookup_code(rows, "district_text", districts, "_district")
+    codes, aliases = read_table(spark, root, "village_codes"), read_table(spark, root, "village_aliases")
+    found = lookup.lookup_within(written, "village_text", "_district", codes, aliases)
+    found = found.select(*KEY, "state", "village_id", "district_id", "districts")
+    found.write.mode("overwrite").partitionBy("state").parquet(out)
+    return files.read_back(spark, out, found)
+
+
 def filter_resolved_villages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each row marked kept (village and district resolved) or rejected with a reason.
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import small_side
-from rollbook.plans import register
+from rollbook.plans import register, workbook_files
+from rollbook.session import cut_lineage
 from rollbook.sinks.files import read_if_present
+from rollbook.sources.workbooks import decode_files
 from rollbook.streaming.windows import read_stream
 
 KEY = ["source", "row_idx"]
@@ -78,3 +80,45 @@ def ingest_roster_files(
     q.awaitTermination()
     clean = spark.read.parquet(f"{out}/clean")
     return clean.select(*register.ROSTER_COLUMNS)
+
+
+WORKBOOK_ROWS = (
+    "source string, row_idx bigint, national_id string, name string, age_years int, sex_code string, visit_date date, "
+    "weight_kg double, height_cm double, village_id string, district_id string"
+)
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def ingest_workbook_files(
+    spark: SparkSession, landing: str, root: str, out: str, checkpoint: str, files_per_trigger: int = 200
+) -> DataFrame:
+    """Clean every ``.xlsx`` file that arrived below ``landing`` since the last run; return all rows kept so far.
+
+    A file's source is its path below ``landing``.  ``<out>/clean`` holds the kept rows, ``<out>/rejected`` the others with their reason, and
+    ``<out>/unreadable`` each damaged file or sheet once.  The checkpoint records the files of every batch, and a batch repeated after a
+    failure replaces its own folders, so each file counts once.  ``root`` holds the village code lists.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        below = F.substring_index("path", f"{landing.rstrip('/').rpartition('/')[2]}/", -1)
+        decoded = cut_lineage(decode_files(batch.select(below.alias("source"), "content"), first_sheet_only=True, with_header=True))
+        rows = workbook_files.workbook_roster(spark, root, decoded).drop("input")
+        parts = {
+            "clean": rows.where("kept").drop("kept"),
+            "rejected": rows.where("not kept").drop("kept").withColumn("reject_reason", F.lit("unresolved_village")),
+            "unreadable": decoded.where("error is not null").select("source", "sheet_idx", "sheet_name", "error"),
+        }
+        for name, part in parts.items():
+            part.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+
+    arriving = (
+        spark.readStream.format("binaryFile")
+        .schema(FILE_COLUMNS)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(landing)
+    )
+    arriving.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    stored = read_if_present(spark, f"{out}/clean", WORKBOOK_ROWS)
+    return spark.createDataFrame([], WORKBOOK_ROWS) if stored is None else stored.select(*[c.split()[0] for c in WORKBOOK_ROWS.split(", ")])

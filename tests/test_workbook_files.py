@@ -10,15 +10,18 @@ import glob
 import io
 import zipfile
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
+from rollbook.operators import lookup
 from rollbook.plans import exports, register, sending, workbook_files
 from rollbook.plans.logs import label_exchanges
 from rollbook.sinks import files
 from rollbook.sinks.workbook import build_xlsx
 from rollbook.sources.tables import read_table
 from rollbook.sources.workbooks import decode_workbook, plain_number, shows_date
+from rollbook.streaming import ingest
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 STYLES = (
@@ -179,3 +182,42 @@ def test_a_source_without_rows_loses_its_old_ones(spark, scratch):
     assert {r.source for r in clean.collect()} == {"a", "c"}
     counts = {r.source: (r.rows_read, r.kept, r.rejected) for r in spark.read.parquet(f"{scratch}/counts").collect()}
     assert counts == {"a": (1, 1, 0), "b": (0, 0, 0), "c": (1, 1, 0)}
+
+
+def test_arriving_files_are_cleaned_once_across_restarts(spark, scratch):
+    root = uploads(spark, f"{scratch}/in", {"unused.xlsx": b""})
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+
+    def arrive(source: str, content: bytes) -> None:
+        path = Path(landing, source)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+
+    def ingested() -> list[tuple]:
+        rows = ingest.ingest_workbook_files(spark, landing, root, out, checkpoint, files_per_trigger=1)
+        return sorted((r.source, r.row_idx, r.name) for r in rows.collect())
+
+    arrive("a/patients/1.xlsx", build_xlsx(LABELS, [PERSON, [*PERSON[:6], "nowhere"]]))
+    arrive("a/patients/bad.xlsx", b"cut off")
+    first = [("a/patients/1.xlsx", 1, "BUDI")]
+    assert ingested() == first and ingested() == first
+    arrive("b/examinations/2.xlsx", build_xlsx(["Nama Pasien"], [["Siti"]]))
+    assert ingested() == [*first, ("b/examinations/2.xlsx", 1, "SITI")]
+    assert [r.source for r in spark.read.parquet(f"{out}/unreadable").collect()] == ["a/patients/bad.xlsx"]
+    assert [(r.row_idx, r.reject_reason) for r in spark.read.parquet(f"{out}/rejected").collect()] == [(2, "unresolved_village")]
+
+
+def test_the_written_district_decides_between_villages_of_one_name(spark):
+    schema = "entry_idx long, district_id string, district_name string, village_id string, village_name string"
+    entries = [(0, "1", "Satu", "11", " ujung "), (1, "2", "Dua", "21", "Ujung"), (2, "2", "Dua", "22", "UJUNG"), (3, "1", "Satu", "12", "Timur"), (4, "3", "Tiga", "", "Timur")]
+    aliases = spark.createDataFrame([("ujng", "ujung")], "alias string, village_name string")
+    rows = [("ujung", "1"), ("UJNG", "2"), ("Ujung", "3"), ("ujung", None), ("timur", None), ("barat", "1")]
+    found = lookup.lookup_within(spark.createDataFrame(rows, "v string, d string"), "v", "d", spark.createDataFrame(entries, schema), aliases)
+    assert {(r.v, r.d): (r.state, r.village_id, r.district_id, r.districts) for r in found.collect()} == {
+        ("ujung", "1"): ("matched", "11", "1", ["1", "2"]),
+        ("UJNG", "2"): ("matched", "22", "2", ["1", "2"]),
+        ("Ujung", "3"): ("other_district", None, None, ["1", "2"]),
+        ("ujung", None): ("ambiguous", None, None, ["1", "2"]),
+        ("timur", None): ("matched", "12", "1", ["1"]),
+        ("barat", "1"): ("unknown", None, None, []),
+    }

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.hashing import mix
@@ -144,10 +144,10 @@ RESULT = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
 
 
 def with_repeated_core(rows: DataFrame) -> DataFrame:
-    """The groups whose core occurs at two different places; the search for such cores combines inside its tasks first."""
-    place = F.struct("text_key", "place")
-    repeated = rows.groupBy("core").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("core")
-    return rows.join(repeated, "core").distinct()
+    """The groups whose core occurs at two different places. One window per core, so that the rows are made and shuffled once."""
+    place, core = F.struct("text_key", "place"), Window.partitionBy("core")
+    spread = rows.withColumn("a", F.min(place).over(core)).withColumn("b", F.max(place).over(core))
+    return spread.where("a < b").drop("a", "b").distinct()
 
 
 def judge(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -23,9 +23,11 @@ from rollbook.session import cut_lineage, ship_package, table_path
 
 SHINGLE = 5
 PASSAGE_WORDS = 50
-HASHES, SHARED = 4, 2
+HASHES, SHARED = 6, 2
 SIMILARITY = 0.75
 REACH = (1 << 14) - 1
+WINDOW = ["key", "near", "text_key", "place", "run"]
+PAIR = ["a", "place", "run", "b", "b_place", "b_run"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -66,11 +68,12 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def windows(docs: DataFrame) -> DataFrame:
-    """(key, text_key, place, run) for every compact window of every text.
+    """(key, near, text_key, place, run) for every compact window of every text.
 
     ``place`` packs the shingle's position, how far the window reaches to both sides (a longer reach is covered by
     the windows nested in it) and the number of the hash function. ``run`` is the distance from the first to the last place
-    of a repeated word or phrase, else 0; the reach to the right counts from the last.
+    of a repeated word or phrase, else 0; the reach to the right counts from the last. ``near`` is the shingle half a passage
+    away, to the right for even hash functions and to the left for odd ones, or 0 beyond the text. It tells passages apart that share a sentence.
     """
     width = PASSAGE_WORDS - SHINGLE + 1
     factors = mix(np.arange(HASHES, dtype=np.uint64) + np.uint64(500)) | np.uint64(1)
@@ -90,27 +93,58 @@ def windows(docs: DataFrame) -> DataFrame:
                     place, last, left, right = compact_windows(values, width)
                     i = back[place]
                     packed = (i - at[row[i]]) << 32 | np.minimum(place - left, REACH) << 18 | np.minimum(right - last, REACH) << 4 | k
+                    aside = i - width // 2 if k % 2 else i + last - place + width // 2
+                    within = (aside >= at[row[i]]) & (aside < at[row[i] + 1])
+                    near = np.where(within, found[np.where(within, aside, i)] >> np.uint64(32), np.uint64(0)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(mix(found[i] + np.uint64(k)).view(np.int64)), pa.array(keys[lo + row[i]]), pa.array(packed), pa.array(last - place)],
-                        names=["key", "text_key", "place", "run"],
+                        [pa.array(mix(found[i] + np.uint64(k)).view(np.int64)), pa.array(near), pa.array(keys[lo + row[i]]), pa.array(packed), pa.array(last - place)],
+                        names=WINDOW,
                     )
 
-    return docs.select("text_key", "text").mapInArrow(find, "key long, text_key long, place long, run long")
+    return docs.select("text_key", "text").mapInArrow(find, ", ".join(f"{c} long" for c in WINDOW))
+
+
+def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of windows to compare, from windows sorted by key, ``near`` and text.
+
+    A window meets the first one with the same key and ``near``, and the least and the greatest text of its key. Where a key goes on
+    in the next batch, these three are kept, so a key of any size needs little memory.
+    """
+    kept = np.zeros((len(WINDOW), 0), np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in WINDOW])
+        goes_on = kept.shape[1] > 0 and kept[0, 0] == rows[0, 0]
+        new = kept.shape[1] if goes_on else 0
+        rows = np.concatenate([kept, rows], axis=1) if goes_on else rows
+        key, near, text = rows[:3]
+        changes = key[1:] != key[:-1]
+        own = np.concatenate([[0], np.cumsum(changes)])
+        first = np.maximum.accumulate(np.where(np.append(True, changes | (near[1:] != near[:-1])), np.arange(len(key)), 0))
+        order, edges = np.lexsort((text, own)), np.searchsorted(own, np.arange(own[-1] + 2))
+        least, greatest = order[edges[:-1]], order[edges[1:] - 1]
+        if goes_on:
+            least[0], greatest[0] = 0, 1
+        kept = rows[:, [least[-1], greatest[-1], first[-1]]]
+        mine = np.arange(new, len(key))
+        others = [first[mine], least[own[mine]], greatest[own[mine]]]
+        others[1] = np.where(others[1] == others[0], mine, others[1])
+        mine, other = np.tile(mine, 3), np.concatenate(others)
+        apart = text[mine] != text[other]
+        mine, other = mine[apart], other[apart]
+        a, b = np.where(text[mine] < text[other], (mine, other), (other, mine))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows[2:, a], *rows[2:, b])], names=PAIR)
 
 
 def meeting_stretches(found: DataFrame, parts: int) -> DataFrame:
     """(a, b, a_from, a_to, b_from, b_to): stretches of two texts (``a`` the smaller key) where windows of several hash functions overlap.
 
-    All texts with a shingle in common are compared with the first and the last of them, not with each other.
+    Texts with a shingle in common are not all compared with each other; see ``partners``.
     """
-    dealt = found.repartition(parts, "key")
-    ends = dealt.groupBy("key").agg(F.min(F.struct("text_key", "place", "run")).alias("first"), F.max(F.struct("text_key", "place", "run")).alias("last"))
-    ends = ends.where("first.text_key < last.text_key")
-    other = F.explode(F.array("first", "last")).alias("other")
-    pairs = dealt.join(ends, "key").select("text_key", "place", "run", other).where("text_key <> other.text_key")
-    mine = F.struct("text_key", "place", "run")
-    pairs = pairs.select(F.least(mine, "other").alias("a"), F.greatest(mine, "other").alias("b"))
-    hits = pairs.groupBy(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).agg(F.collect_set(F.struct("a.place", "a.run", F.col("b.place").alias("b_place"), F.col("b.run").alias("b_run"))).alias("hits"))
+    dealt = found.repartition(parts, "key").sortWithinPartitions("key", "near", "text_key", "place")
+    pairs = dealt.mapInArrow(partners, ", ".join(f"{c} long" for c in PAIR))
+    hits = pairs.groupBy("a", "b").agg(F.collect_set(F.struct("place", "run", "b_place", "b_run")).alias("hits"))
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

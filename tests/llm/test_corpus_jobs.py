@@ -74,6 +74,32 @@ def test_every_copy_of_a_passage_is_cut(spark):
         assert [sum(part in left[i] for i in (2 * k, 2 * k + 1)) for part in parts] == [1] * 5, k
 
 
+@pytest.mark.parametrize("common_first", [True, False])
+def test_passages_that_share_a_sentence(spark, common_first):
+    """100 pairs share a passage of 55 words each; 30 of these words, at its start or end, stand in all 200 texts."""
+    common, rows = words(1000, 30), []
+    for k in range(100):
+        own = words(2000 + k, 25)
+        passage = [*common, *own] if common_first else [*own, *common]
+        rows += [(2 * k + i, " ".join([*words(3000 + 2 * k + i, 60), *passage, *words(4000 + 2 * k + i, 60)])) for i in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found, texts = passages.repeated_passages(docs)
+    ids = {r.text_key: r.first_id for r in texts.collect()}
+    pairs = {tuple(sorted((ids[r.text_key], ids[r.kept_key]))) for r in found.collect()}
+    assert pairs == {(2 * k, 2 * k + 1) for k in range(100)}
+
+
+def test_windows_of_a_key_in_several_batches():
+    """However its rows are dealt into batches, a key's windows meet the least text and the first one with the same surroundings."""
+    rows = [(1, near, text, 10 * text, 0) for near in range(4) for text in range(near, 40, 4)] + [(2, 0, 7, 1, 0), (3, 0, 8, 1, 0)]
+    for size in (1, 3, len(rows)):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=passages.WINDOW) for part in parts]
+        pairs = {(r["a"], r["b"]) for out in passages.partners(iter(batches)) for r in out.to_pylist()}
+        assert {(text % 4, text) for text in range(4, 40)} | {(0, text) for text in range(1, 40)} <= pairs
+        assert all(a < b < 40 for a, b in pairs)
+
+
 def test_similar_part_of_an_edited_stretch():
     """80 words with one change, then 80 with every eighth word replaced: the first part is similar enough, the whole is not."""
     text = words(7, 160)

@@ -62,6 +62,88 @@ def link_person_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_person_table(spark: SparkSession, root: str) -> DataFrame:
+    """One master record per person: the value most of the person's rows carry for each field (the least on ties).
+
+    ``id_count`` above one marks persons whose rows carry several 16-digit IDs. Equal values of a person are counted together
+    before the shuffle, so a person with very many rows costs one row per different value.
+    """
+    needed = ["nik", "patient_name", "sex_text", "birth_date_text", "visit_date_text", "village_text"]
+    lines = register.data_lines(read_table(spark, root, "visit_register"), needed)
+    dim, aliases = register.village_tables(spark, root)
+    located = lookup.lookup_hierarchy(lines, "village_text", dim, aliases)
+    national_id = text.national_id("nik")
+    values = {
+        "national_id": F.when(text.is_16_digits(national_id), national_id),
+        "name": text.normalize_name("patient_name"),
+        "sex_code": text.sex_code("sex_text"),
+        "birth_date": dates.parse_birth_date("birth_date_text").cast("string"),
+        "village_id": F.col("village_id"),
+        "visit_date": dates.parse_visit_date("visit_date_text").cast("string"),
+        "source": F.col("source"),
+        "record": F.lit(""),
+    }
+    typed = located.select("source", "row_idx", *[v.alias(f"_{k}") for k, v in values.items()])
+    persons = link_person_records(spark, root).select("source", "row_idx", "person")
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), F.col(f"_{k}").alias("value")) for k in values])).alias("x")
+    counted = typed.join(persons, ["source", "row_idx"]).select("person", each).where("x.value is not null").groupBy("person", "x.field", "x.value").count()
+
+    def of(field: str, value: F.Column) -> F.Column:
+        return F.when(F.col("field") == field, value)
+
+    def usual(field: str) -> F.Column:
+        return F.min(of(field, F.struct(-F.col("count"), "value")))["value"]
+
+    visit = of("visit_date", F.col("value").cast("date"))
+    return counted.groupBy("person").agg(
+        usual("national_id").alias("national_id"),
+        usual("name").alias("name"),
+        usual("sex_code").alias("sex_code"),
+        usual("birth_date").cast("date").alias("birth_date"),
+        usual("village_id").alias("village_id"),
+        F.count_if(F.col("field") == "national_id").alias("id_count"),
+        F.sum(of("record", F.col("count"))).alias("records"),
+        F.count_if(F.col("field") == "source").alias("files"),
+        F.min(visit).alias("first_visit"),
+        F.max(visit).alias("last_visit"),
+    )
+
+
+def restore_national_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose national ID is missing or not 16 digits long, with the full ID if other rows name exactly one.
+
+    A candidate is a full ID recorded with the same name and birth date, or with the same name if dropping one of its digits
+    gives the row's ID. Candidates of the first kind are counted per name and birth date and only the others are listed,
+    so a name shared by very many rows makes no pairs.
+    """
+    lines = register.data_lines(read_table(spark, root, "visit_register"), ["nik", "patient_name", "birth_date_text"])
+    rows = lines.select(
+        "source",
+        "row_idx",
+        text.national_id("nik").alias("national_id"),
+        text.normalize_name("patient_name").alias("name"),
+        dates.parse_birth_date("birth_date_text").alias("birth_date"),
+    )
+    is_full = F.coalesce(text.is_16_digits("national_id"), F.lit(False))
+    full = rows.where(is_full & F.col("name").isNotNull()).select("name", "birth_date", F.col("national_id").alias("full_id")).distinct()
+    born = full.where("birth_date is not null").groupBy("name", "birth_date").agg(F.count("*").alias("_born"), F.min("full_id").alias("_born_id"))
+
+    shorter = F.transform(F.sequence(F.lit(1), F.lit(16)), lambda i: F.concat(F.substr("full_id", F.lit(1), i - 1), F.substr("full_id", i + 1)))
+    cut = full.select("name", "full_id").distinct().select("name", "full_id", F.explode(F.array_distinct(shorter)).alias("national_id"))
+    broken = rows.where(~is_full)
+    near = broken.select("name", "national_id", "birth_date").distinct().join(cut, ["name", "national_id"])
+    other = near.join(full, ["name", "birth_date", "full_id"], "left_anti").groupBy("name", "national_id", "birth_date")
+    other = other.agg(F.count("*").alias("_near"), F.min("full_id").alias("_near_id")).withColumnsRenamed({"name": "_name", "national_id": "_cut", "birth_date": "_birth"})
+
+    same = (F.col("name") == F.col("_name")) & (F.col("national_id") == F.col("_cut")) & F.col("birth_date").eqNullSafe(F.col("_birth"))
+    found = broken.join(born, ["name", "birth_date"], "left").join(other, same, "left")
+    # A name without a birth date is no member of ``born``, so its IDs all count as near ones.
+    candidates = F.coalesce("_born", F.lit(0)) + F.coalesce("_near", F.lit(0))
+    return found.select(
+        "source", "row_idx", "national_id", F.when(candidates == 1, F.coalesce("_born_id", "_near_id")).alias("restored_id"), candidates.alias("candidates")
+    )
+
+
 # ----------------------------------------------------------------------------- village aliases
 
 

@@ -2,8 +2,9 @@
 
 Vectors are stored with their nearest centroids; those near a border are stored in several lists.
 A query walks a graph of the centroids to the nearest lists and reads those whose distance is within a
-ratio of the nearest one. Lists are split into parts of even size, so one common vector fills many
-small parts and not one task.
+ratio of the nearest one. The lists are dealt to a fixed number of tiles of even size, in which they pass by the
+queries batch by batch. So one common vector fills many tiles and not one task, memory does not grow with
+the collection, and every query gets a fixed number of candidates back.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from rollbook.session import cut_lineage, ship_package, table_path
 LIST_ROWS = 200
 MOST_LISTS = 4096
 SAMPLE = 50_000
-QUERY_ROWS = 2000
+TILES = 32
+QUERY_ROWS = 10_000
+BLOCK = 512
 
 
 @dataclass
@@ -41,18 +44,20 @@ class Centroids:
         lists = max(1, min(lists, len(distinct)))
         centres = distinct[np.sort(rng.choice(len(distinct), lists, replace=False))]
         crowd = np.zeros(lists)
+        blocks = [sample[lo : lo + BLOCK] for lo in range(0, len(sample), BLOCK)]
         for _ in range(rounds):
-            d = squared(sample, centres)
-            nearest = (d * (1 + crowd)).argmin(axis=1)
+            nearest = np.concatenate([(squared(b, centres) * (1 + crowd)).argmin(axis=1) for b in blocks])
             count = np.bincount(nearest, minlength=lists)
             sums = np.stack([np.bincount(nearest, sample[:, k], lists) for k in range(sample.shape[1])], axis=1)
             centres = np.where(count[:, None] > 0, sums / np.maximum(count, 1)[:, None], centres)
             crowd = np.clip(0.1 * (count * lists / len(sample) - 1), 0, 0.3)
-        near = [set(order) for order in np.argsort(squared(centres, centres), axis=1, kind="stable")[:, 1 : degree + 1].tolist()]
+        near = []
+        for lo in range(0, lists, BLOCK):
+            near += [set(order) for order in np.argsort(squared(centres[lo : lo + BLOCK], centres), axis=1, kind="stable")[:, 1 : degree + 1].tolist()]
         for i, others in enumerate([list(x) for x in near]):  # links go both ways, or nobody finds a remote centre
             for j in others:
                 near[j].add(i)
-        return cls(centres, [sorted(x) for x in near], float(np.median(squared(sample, centres).min(axis=1))))
+        return cls(centres, [sorted(x) for x in near], float(np.median(np.concatenate([squared(b, centres).min(axis=1) for b in blocks]))))
 
     def search(self, vector: np.ndarray, ratio: float, least: int = 32) -> list[tuple[float, int]]:
         """Centres within ``ratio`` times the nearest distance as (squared distance, number), nearest first.
@@ -104,22 +109,24 @@ def post(vectors: DataFrame, centroids: Centroids, copies: int = 4, border: floa
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared.value.centres
-        between = np.sqrt(squared(centres, centres))
         for batch in batches:
-            for lo in range(0, batch.num_rows, 2000):
-                part = batch.slice(lo, 2000)
+            for lo in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(lo, BLOCK)
                 d = np.sqrt(squared(matrix(part.column("embedding")), centres))
-                tried = np.argsort(d, axis=1, kind="stable")[:, : 4 * copies]
+                few = min(4 * copies, len(centres))
+                tried = np.sort(np.argpartition(d, few - 1, axis=1)[:, :few], axis=1)
+                tried = np.take_along_axis(tried, np.argsort(np.take_along_axis(d, tried, axis=1), axis=1, kind="stable"), axis=1)
+                tried_centres = centres[tried]
                 rows, lists, own = [], [], []
                 for i, order in enumerate(tried):
-                    chosen = [order[0]]
-                    for j in order[1:]:
-                        if len(chosen) == copies or d[i, j] > border * d[i, order[0]]:
+                    chosen = [0]
+                    for j in range(1, len(order)):
+                        if len(chosen) == copies or d[i, order[j]] > border * d[i, order[0]]:
                             break
-                        if (between[j, chosen] >= d[i, j]).all():
+                        if (((tried_centres[i, chosen] - tried_centres[i, j]) ** 2).sum(axis=1) >= d[i, order[j]] ** 2).all():
                             chosen.append(j)
                     rows += [i] * len(chosen)
-                    lists += chosen
+                    lists += order[chosen].tolist()
                     own += [True] + [False] * (len(chosen) - 1)
                 part = part.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
@@ -131,7 +138,7 @@ def post(vectors: DataFrame, centroids: Centroids, copies: int = 4, border: floa
 
 
 def probe(queries: DataFrame, centroids: Centroids, own_rows: np.ndarray, need: int, ratio: float) -> DataFrame:
-    """(list, vec_id, embedding) for every list that a query has to read.
+    """(vec_id, embedding, reach): each query with the squared distance up to which the centres of its lists lie.
 
     Lists are taken while their centre is within ``ratio`` times the nearest distance, and in any case until
     they hold ``need`` different vectors.
@@ -141,23 +148,80 @@ def probe(queries: DataFrame, centroids: Centroids, own_rows: np.ndarray, need:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph, held = shared.value
         for batch in batches:
-            rows, lists = [], []
-            for i, vector in enumerate(matrix(batch.column("embedding"))):
+            reach = []
+            for vector in matrix(batch.column("embedding")):
                 found = graph.search(vector, ratio)
                 if held[[j for _, j in found]].sum() < need:
                     d = ((graph.centres - vector) ** 2).sum(axis=1)
                     found = [(d[j], j) for j in np.argsort(d, kind="stable")]
-                total = 0
-                for d, j in found:
-                    if total >= need and d > ratio**2 * max(graph.spread, found[0][0]):
-                        break
-                    total += held[j]
-                    rows.append(i)
-                    lists.append(j)
-            part = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), part.column("vec_id"), part.column("embedding")], names=["list", "vec_id", "embedding"])
-
-    return queries.mapInArrow(walk, "list int, vec_id long, embedding array<double>")
+                    enough = int(np.searchsorted(np.cumsum(held[[j for _, j in found]]), need))
+                    reach.append(max(ratio**2 * max(graph.spread, found[0][0]), found[min(enough, len(found) - 1)][0]))
+                else:
+                    reach.append(found[-1][0])
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), pa.array(reach, pa.float64())], names=["vec_id", "embedding", "reach"])
+
+    return queries.mapInArrow(walk, "vec_id long, embedding array<double>, reach double")
+
+
+class Nearest:
+    """The ``k`` nearest vectors so far of some queries, while lists pass by."""
+
+    def __init__(self, k: int) -> None:
+        self.k, self.asked, self.ready = k, [], False
+
+    def ask(self, ids: np.ndarray, vectors: np.ndarray, reach: np.ndarray) -> None:
+        self.asked.append((ids, vectors, reach))
+        self.ready = True
+
+    def start(self) -> None:
+        self.ids, self.vectors, self.reach = (np.concatenate(c) for c in zip(*self.asked))
+        self.asked = []
+        self.score = np.full((len(self.ids), self.k), np.inf)
+        self.found = np.full((len(self.ids), self.k), -1, np.int64)
+        self.filled = np.zeros(len(self.ids), np.int64)
+
+    def read(self, centre: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare part of a list with the queries that read it."""
+        if self.asked:
+            self.start()
+        new = np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1))
+        ids, vectors = ids[new], vectors[new]
+        readers = np.flatnonzero(((self.vectors - centre) ** 2).sum(axis=1) <= self.reach * (1 + 1e-9))
+        for lo in range(0, len(readers), BLOCK):
+            for at in range(0, len(ids), BLOCK // 2):
+                self.compare(readers[lo : lo + BLOCK], ids[at : at + BLOCK // 2], vectors[at : at + BLOCK // 2])
+
+    def compare(self, readers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Products of matrices leave out what is too far; the distances of the rest are taken from the differences."""
+        asking = self.vectors[readers]
+        d = squared(asking, vectors)
+        limit = np.where(self.filled[readers] == self.k, self.score[readers, -1] ** 2, np.inf)
+        if len(ids) > self.k + 1:  # one more, since a query may meet itself
+            limit = np.fmin(limit, np.partition(d, self.k, axis=1)[:, self.k])
+        rounding = 1e-12 * ((asking**2).sum(axis=1) + (vectors**2).sum(axis=1).max())
+        q, x = np.nonzero(~(d > (limit + rounding)[:, None]) & (self.ids[readers][:, None] != ids))
+        if not len(q):
+            return
+        hit = np.unique(q)
+        old, place = np.nonzero(np.arange(self.k) < self.filled[readers[hit]][:, None])
+        old = readers[hit[old]]
+        query = np.concatenate([old, readers[q]])
+        score = np.concatenate([self.score[old, place], np.sqrt(((vectors[x] - asking[q]) ** 2).sum(axis=1))])
+        found = np.concatenate([self.found[old, place], ids[x]])
+        order = np.lexsort((found, score, query))
+        query, score, found = query[order], score[order], found[order]
+        new = np.append(True, (query[1:] != query[:-1]) | (score[1:] != score[:-1]) | (found[1:] != found[:-1]))
+        query, score, found = query[new], score[new], found[new]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        best = rank < self.k
+        self.score[query[best], rank[best]], self.found[query[best], rank[best]] = score[best], found[best]
+        self.filled[readers[hit]] = np.minimum(np.searchsorted(query, readers[hit], "right") - np.searchsorted(query, readers[hit]), self.k)
+
+    def rows(self) -> pa.RecordBatch:
+        if self.asked:
+            self.start()
+        q, place = np.nonzero(np.arange(self.k) < self.filled[:, None])
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[q]), pa.array(self.found[q, place]), pa.array(self.score[q, place])], names=["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float = 1.17) -> DataFrame:
@@ -165,7 +229,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float =
 
     ``score`` is the Euclidean distance in double precision; equal distances are ordered by vec_id. Rows
     without an ID or with a vector that is null, zero or not finite take no part; repeated IDs at the same
-    distance count once, and a query never finds its own ID. The centroids are learned on at most ``SAMPLE``
+    distance count once, and a query never finds its own ID. The centroids are learned on about ``SAMPLE``
     vectors, chosen by a hash of their ID; every vector is indexed.
     """
     spark = vectors.sparkSession
@@ -174,43 +238,55 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, ratio: float =
     rows = vectors.count()
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["embedding"].combine_chunks())
-    centroids = Centroids.learn(sample, min(MOST_LISTS, -(-rows // LIST_ROWS)))
-    lists = len(centroids.centres)
+    chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(rows)) < SAMPLE) if rows > SAMPLE else vectors
+    sample = matrix(chosen.select("embedding").toArrow()["embedding"].combine_chunks())
+    centroids = Centroids.learn(sample[np.lexsort(sample.T[:8])], min(MOST_LISTS, -(-rows // LIST_ROWS)))
     posted = cut_lineage(post(vectors, centroids))
     held = posted.groupBy("list").agg(F.count("*").alias("n"), F.count_if("own").alias("own")).toArrow().to_pydict()
-    size, own_rows = np.zeros(lists, np.int64), np.zeros(lists, np.int64)
+    size, own_rows = np.zeros((2, len(centroids.centres)), np.int64)
     size[held["list"]], own_rows[held["list"]] = held["n"], held["own"]
-    asked = cut_lineage(probe(queries, centroids, own_rows, k + 1, ratio))
-    reads = asked.groupBy("list").agg(F.count("*").alias("n")).toArrow().to_pydict()
-    target = max(LIST_ROWS, -(-rows // lists))
-    parts = np.maximum(1, -(-size // target))
-    query_parts = np.ones(lists, np.int64)
-    query_parts[reads["list"]] = -(-np.array(reads["n"], np.int64) // QUERY_ROWS)
-    plan = F.broadcast(
-        spark.createDataFrame(pa.table({"list": np.arange(lists, dtype=np.int32), "parts": parts.astype(np.int32), "query_parts": query_parts.astype(np.int32)}))
-    )
-    tile = ["list", "part", "query_part"]
-    dealt = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)).cast("int")
+
+    tile_rows = max(LIST_ROWS, -(-int(size.sum()) // TILES))
+    first, parts = (np.cumsum(size) - size) // tile_rows, np.maximum(1, -(-size // tile_rows))
+    tiles, query_parts = int((first + parts).max()), -(-queries.count() // QUERY_ROWS) or 1
+    plan = F.broadcast(spark.createDataFrame(pa.table({"list": pa.array(range(len(size)), pa.int32()), "first": first, "parts": parts})))
+    dealt = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
+
+    def every(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     stored = posted.join(plan, "list").select(
-        "list", (dealt % F.col("parts")).alias("part"), F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("query_part"), "vec_id", "embedding"
+        (F.col("first") + dealt % F.col("parts")).cast("int").alias("tile"), every(query_parts).alias("part"), "list", "vec_id", "embedding", F.lit(0.0).alias("reach")
     )
-    asking = asked.join(plan, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), (dealt % F.col("query_parts")).alias("query_part"), "vec_id", "embedding"
+    asking = probe(queries, centroids, own_rows, k + 1, ratio).select(
+        every(tiles).alias("tile"), (dealt % query_parts).cast("int").alias("part"), F.lit(-1).alias("list"), "vec_id", "embedding", "reach"
     )
+    shared = spark.sparkContext.broadcast(centroids.centres)
 
-    def compare(a: pa.Table, b: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, float]] = []
-        if a.num_rows and b.num_rows:
-            ids, stored_rows = a["vec_id"].to_numpy(), matrix(a["embedding"].combine_chunks())
-            for query, vector in zip(b["vec_id"].to_pylist(), matrix(b["embedding"].combine_chunks())):
-                d = np.sqrt(((stored_rows - vector) ** 2).sum(axis=1))
-                order = np.lexsort((ids, d))
-                out += [(query, int(ids[i]), float(d[i])) for i in order[ids[order] != query][:k]]
-        columns = list(zip(*out)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
-
-    found = stored.groupBy(*tile).cogroup(asking.groupBy(*tile)).applyInArrow(compare, "query_id long, vec_id long, score double")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The queries of a tile come first, then its lists."""
+        place, best = None, Nearest(k)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(c).to_numpy() for c in ("tile", "part", "list")], axis=1)
+            ids, x, reach = batch.column("vec_id").to_numpy(), matrix(batch.column("embedding")), batch.column("reach").to_numpy()
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for lo, hi in zip(edges[:-1], edges[1:]):
+                *here, number = keys[lo].tolist()
+                if here != place:
+                    if place and best.ready:
+                        yield best.rows()
+                    place, best = here, Nearest(k)
+                if number < 0:
+                    best.ask(ids[lo:hi], x[lo:hi], reach[lo:hi])
+                elif best.ready:
+                    best.read(shared.value[number], ids[lo:hi], x[lo:hi])
+        if place and best.ready:
+            yield best.rows()
+
+    together = stored.unionByName(asking).repartition(tiles * query_parts, "tile", "part").sortWithinPartitions("tile", "part", "list", "vec_id", "embedding")
+    found = together.mapInArrow(compare, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("i", "x")).select("query_id", (F.col("i") + 1).cast("int").alias("rank"), "x.vec_id", "x.score")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -171,6 +173,31 @@ def test_repeated_strings(spark):
     assert {(r.kept_sha256, r.n_bytes): r.n_removed for r in repeats.find_repeats(docs).collect()} == want
 
 
+def test_centroids_are_learned_in_little_memory():
+    sample = np.random.default_rng(1).normal(size=(20_000, 4))
+    tracemalloc.start()
+    centroids = neighbours.Centroids.learn(sample, 1000, rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(centroids.centres) == 1000 and peak < 60 << 20
+
+
+def test_neighbours_equal_a_full_search(spark):
+    """All lists read: a vector shared by 1,500 rows, whole-row copies, and queries on both."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4000, 6))
+    x[500:2000] = x[500]
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    vectors = spark.createDataFrame(rows + rows[:700], "vec_id long, embedding array<double>").repartition(5)
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), ratio=1e3).collect()
+    expected = []
+    for q in range(0, 4000, 100):
+        d = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        order = [int(i) for i in np.lexsort((np.arange(4000), d)) if i != q][:10]
+        expected += [(q, rank + 1, i, float(d[i])) for rank, i in enumerate(order)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_neighbours_of_few_vectors(spark):
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(300)] + [(i, [1.0, 1.0, 1.0, 1.0]) for i in range(300, 330)]

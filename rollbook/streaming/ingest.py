@@ -27,9 +27,8 @@ KEY = ["source", "row_idx"]
 def _existing_keys(spark: SparkSession, table: str, batch_id: int, sources: DataFrame) -> DataFrame | None:
     """Keys stored by earlier batches, for the sources of this batch only.
 
-    Stored rows are partitioned by source inside each batch folder, and the
-    semi-join on the batch's sources, broadcast when they are few, lets dynamic
-    partition pruning skip every other source's files.
+    A batch is stored in a few files whatever the number of its sources, so
+    only two columns of few files are read here.
     """
     stored = read_if_present(spark, table, "source string, row_idx bigint, batch_id int")
     if stored is None:
@@ -50,7 +49,7 @@ def merge_batch(spark: SparkSession, root: str, out: str):
                 table = f"{out}/{name}"
                 seen = _existing_keys(spark, table, batch_id, sources)
                 new = part if seen is None else part.join(seen, KEY, "left_anti")
-                new.write.mode("overwrite").partitionBy("source").parquet(f"{table}/batch_id={batch_id}")
+                new.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
         finally:
             roster.unpersist()
 

@@ -12,7 +12,7 @@ from rollbook.plans import exports, register, sending
 from rollbook.session import table_path
 from rollbook.sinks import files
 from rollbook.sources.tables import read_table
-from rollbook.streaming import windows
+from rollbook.streaming import ingest, windows
 
 
 def test_a_source_that_changes_sides_leaves_no_old_row(spark, scratch):
@@ -108,3 +108,16 @@ def test_daily_counts_keep_late_files(spark, small_dir, scratch):
     got = windows.stream_daily_load_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", 1)
     want = rows.where(F.to_date("loaded_at").isin(days)).groupBy(F.to_date("loaded_at")).agg(F.count("*"), F.countDistinct("source"))
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
+def stored_files(folder: str) -> int:
+    return len(glob.glob(f"{folder}/**/*.parquet", recursive=True))
+
+
+def test_files_of_an_ingested_batch_do_not_grow_with_its_sources(spark, small_dir, scratch):
+    rows = spark.read.parquet(table_path(small_dir, "visit_register"))
+    many = rows.crossJoin(spark.range(40)).withColumn("source", F.concat("source", F.col("id").cast("string"))).drop("id")
+    many.coalesce(1).write.parquet(f"{scratch}/landing")
+    clean = ingest.ingest_roster_files(spark, f"{scratch}/landing", small_dir, f"{scratch}/out", f"{scratch}/ck")
+    assert clean.count() == 40 * register.clean_roster(spark, small_dir).count()
+    assert stored_files(f"{scratch}/out/clean") <= 8 < clean.select("source").distinct().count()

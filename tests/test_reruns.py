@@ -121,3 +121,8 @@ def test_files_of_an_ingested_batch_do_not_grow_with_its_sources(spark, small_di
     clean = ingest.ingest_roster_files(spark, f"{scratch}/landing", small_dir, f"{scratch}/out", f"{scratch}/ck")
     assert clean.count() == 40 * register.clean_roster(spark, small_dir).count()
     assert stored_files(f"{scratch}/out/clean") <= 8 < clean.select("source").distinct().count()
+
+
+def test_rows_are_moved_once_for_a_write_by_source(spark, small_dir):
+    plan = register.canonical_roster(spark, small_dir, by_source=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(source") == 1 and "Exchange hashpartitioning(source" not in plan

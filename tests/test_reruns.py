@@ -123,6 +123,11 @@ def test_files_of_an_ingested_batch_do_not_grow_with_its_sources(spark, small_di
     assert stored_files(f"{scratch}/out/clean") <= 8 < clean.select("source").distinct().count()
 
 
+def test_files_of_the_outbox_do_not_grow_with_its_sources(spark, small_dir, scratch):
+    assert sending.build_outbox(spark, small_dir, scratch).count() > 0
+    assert stored_files(scratch) <= 8 and not glob.glob(f"{scratch}/source=*")
+
+
 def test_rows_are_moved_once_for_a_write_by_source(spark, small_dir):
     plan = register.canonical_roster(spark, small_dir, by_source=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning(source") == 1 and "Exchange hashpartitioning(source" not in plan

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.plans import exports, register, sending
-from rollbook.session import table_path
+from rollbook.session import shared_dir, table_path
 from rollbook.sinks import files
 from rollbook.sources.tables import read_table
 from rollbook.streaming import ingest, windows
@@ -131,3 +131,12 @@ def test_files_of_the_outbox_do_not_grow_with_its_sources(spark, small_dir, scra
 def test_rows_are_moved_once_for_a_write_by_source(spark, small_dir):
     plan = register.canonical_roster(spark, small_dir, by_source=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning(source") == 1 and "Exchange hashpartitioning(source" not in plan
+
+
+def test_merged_rows_are_staged_without_a_folder_per_source(spark, small_dir, scratch):
+    rows = register.clean_roster(spark, small_dir).select(*[f.name for f in exports.ROSTER_SCHEMA.fields])
+    for _ in range(2):
+        exports.merge_into(spark, scratch, rows)
+    staged = glob.glob(f"{shared_dir(spark).removeprefix('file:')}/rollbook/merge_stage-*/*")
+    assert staged and not [path for path in staged if "source=" in path]
+    assert spark.read.parquet(scratch).count() == rows.count()

@@ -18,6 +18,7 @@ from rollbook.operators import lookup
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import small_side
 from rollbook.plans import register
+from rollbook.session import cut_lineage
 from rollbook.sources.tables import read_table
 
 # ----------------------------------------------------------------------------- persons
@@ -37,6 +38,36 @@ def person_keys(rows: DataFrame) -> DataFrame:
     return by_id.unionByName(by_name)
 
 
+def with_person(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``first``, the least (source, row_idx) of all rows of the same person, and ``person_rows``, their number.
+
+    Two rows are linked by an equal 16-digit ``national_id``, or by an equal ``name`` and ``birth_date``. Rows that agree in all of
+    these enter the graph as one node, so repeat visits don't make it larger.
+    """
+    place, has_id = F.struct("source", "row_idx"), F.coalesce(text.is_16_digits("national_id"), F.lit(False))
+    named = F.col("name").isNotNull() & F.col("birth_date").isNotNull()
+    who = F.struct(
+        F.when(has_id, F.col("national_id")).alias("national_id"),
+        F.when(named, F.col("name")).alias("name"),
+        F.when(named, F.col("birth_date")).alias("birth_date"),
+        F.when(~has_id & ~named, place).alias("alone"),
+    )
+    rows = cut_lineage(rows.withColumn("who", who))
+    alike = cut_lineage(rows.groupBy("who").agg(F.min(place).alias("node"), F.count("*").alias("n")))
+    linked = alike.where("who.alone is null")
+    members = linked.select("node.*", "who.national_id", "who.name", "who.birth_date")
+    labels = cut_lineage(linked.join(connected_components(linked.select("node"), person_keys(members)), "node").select("who", "label", "n"))
+    sizes = labels.groupBy("label").agg(F.sum("n").alias("person_rows"))
+    several = labels.join(sizes, "label").select("who", F.col("label").alias("first"), "person_rows")
+    single = rows.where("who.alone is not null").withColumn("first", F.col("who.alone")).withColumn("person_rows", F.lit(1).cast("bigint"))
+    return rows.where("who.alone is null").join(several, "who").unionByName(single).drop("who")
+
+
+def person_name() -> F.Column:
+    """``first`` as text: source#row_idx."""
+    return F.concat("first.source", F.lit("#"), F.col("first.row_idx").cast("string"))
+
+
 def link_person_records(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct register row with the person it belongs to and the size of that person's group.
 
@@ -51,15 +82,7 @@ def link_person_records(spark: SparkSession, root: str) -> DataFrame:
         text.normalize_name("patient_name").alias("name"),
         dates.parse_birth_date("birth_date_text").alias("birth_date"),
     )
-    nodes = rows.select(F.struct("source", "row_idx").alias("node"))
-    labels = connected_components(nodes, person_keys(rows))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_rows"))
-    return labels.join(sizes, "label").select(
-        F.col("node.source").alias("source"),
-        F.col("node.row_idx").alias("row_idx"),
-        F.concat(F.col("label.source"), F.lit("#"), F.col("label.row_idx").cast("string")).alias("person"),
-        "component_rows",
-    )
+    return with_person(rows).select("source", "row_idx", person_name().alias("person"), F.col("person_rows").alias("component_rows"))
 
 
 def build_person_table(spark: SparkSession, root: str) -> DataFrame:
@@ -71,22 +94,26 @@ def build_person_table(spark: SparkSession, root: str) -> DataFrame:
     needed = ["nik", "patient_name", "sex_text", "birth_date_text", "visit_date_text", "village_text"]
     lines = register.data_lines(read_table(spark, root, "visit_register"), needed)
     dim, aliases = register.village_tables(spark, root)
-    located = lookup.lookup_hierarchy(lines, "village_text", dim, aliases)
-    national_id = text.national_id("nik")
-    values = {
-        "national_id": F.when(text.is_16_digits(national_id), national_id),
-        "name": text.normalize_name("patient_name"),
-        "sex_code": text.sex_code("sex_text"),
-        "birth_date": dates.parse_birth_date("birth_date_text").cast("string"),
-        "village_id": F.col("village_id"),
-        "visit_date": dates.parse_visit_date("visit_date_text").cast("string"),
-        "source": F.col("source"),
-        "record": F.lit(""),
-    }
-    typed = located.select("source", "row_idx", *[v.alias(f"_{k}") for k, v in values.items()])
-    persons = link_person_records(spark, root).select("source", "row_idx", "person")
-    each = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), F.col(f"_{k}").alias("value")) for k in values])).alias("x")
-    counted = typed.join(persons, ["source", "row_idx"]).select("person", each).where("x.value is not null").groupBy("person", "x.field", "x.value").count()
+    typed = lookup.lookup_hierarchy(lines, "village_text", dim, aliases).select(
+        "source",
+        "row_idx",
+        text.national_id("nik").alias("national_id"),
+        text.normalize_name("patient_name").alias("name"),
+        text.sex_code("sex_text").alias("sex_code"),
+        dates.parse_birth_date("birth_date_text").alias("birth_date"),
+        "village_id",
+        dates.parse_visit_date("visit_date_text").alias("visit_date"),
+    )
+    values = {c: F.col(c).cast("string") for c in ("name", "sex_code", "birth_date", "village_id", "source")}
+    values["national_id"] = F.when(text.is_16_digits("national_id"), F.col("national_id"))
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), v.alias("value")) for k, v in values.items()])).alias("x")
+    counted = (
+        with_person(typed)
+        .select(person_name().alias("person"), "visit_date", each)
+        .where("x.value is not null")
+        .groupBy("person", "x.field", "x.value")
+        .agg(F.count("*").alias("count"), F.min("visit_date").alias("first_visit"), F.max("visit_date").alias("last_visit"))
+    )
 
     def of(field: str, value: F.Column) -> F.Column:
         return F.when(F.col("field") == field, value)
@@ -94,7 +121,6 @@ def build_person_table(spark: SparkSession, root: str) -> DataFrame:
     def usual(field: str) -> F.Column:
         return F.min(of(field, F.struct(-F.col("count"), "value")))["value"]
 
-    visit = of("visit_date", F.col("value").cast("date"))
     return counted.groupBy("person").agg(
         usual("national_id").alias("national_id"),
         usual("name").alias("name"),
@@ -102,10 +128,10 @@ def build_person_table(spark: SparkSession, root: str) -> DataFrame:
         usual("birth_date").cast("date").alias("birth_date"),
         usual("village_id").alias("village_id"),
         F.count_if(F.col("field") == "national_id").alias("id_count"),
-        F.sum(of("record", F.col("count"))).alias("records"),
+        F.sum(of("source", F.col("count"))).alias("records"),
         F.count_if(F.col("field") == "source").alias("files"),
-        F.min(visit).alias("first_visit"),
-        F.max(visit).alias("last_visit"),
+        F.min("first_visit").alias("first_visit"),
+        F.max("last_visit").alias("last_visit"),
     )
 
 

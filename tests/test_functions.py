@@ -164,3 +164,9 @@ def test_seeded_draws_are_stable_and_in_range(spark):
 def test_month_name_date_after_another_word(spark):
     row = spark.createDataFrame([("No 12 Gang 1990 3 MEI 2001",)], "t string").select(dates.parse_birth_date("t").alias("d")).first()
     assert str(row.d) == "2001-05-03"
+
+
+def test_impossible_dates_are_null(spark):
+    parts = [(2024, 2, 29), (2023, 2, 29), (5, 1, 9), (0, 1, 1), (10000, 1, 1), (2024, 0, 1), (2024, None, 1), (2024, 1, 0)]
+    rows = spark.createDataFrame(parts, "y int, m int, d int").select(dates.safe_date(F.col("y"), F.col("m"), F.col("d")).alias("x")).collect()
+    assert [str(r.x) for r in rows] == ["2024-02-29", "None", "0005-01-09", *["None"] * 5]

@@ -82,3 +82,15 @@ def test_entry_progress_adds_up(spark, root):
     got = sending.data_entry_progress(spark, root).collect()
     assert {r.program: [r.rows_read, r.clean_rows, r.accepted, r.lost] for r in got if r.rows_read} == dict(want)
     assert all(r.clean_rows == r.accepted + r.lost + r.waiting for r in got)
+
+
+def test_repeat_visits_are_linked_as_one_node(spark, monkeypatch):
+    """Made-up people: 20 visits recorded alike, one of the same person without an ID, and two rows that nothing links."""
+    rows = [("a", i, "1111111111111111", "ANI", "2000-01-01") for i in range(20)]
+    rows += [("b", 0, None, "ANI", "2000-01-01"), ("b", 1, "123", "ANI", None), ("b", 2, None, None, None)]
+    df = spark.createDataFrame(rows, "source string, row_idx long, national_id string, name string, b string").withColumn("birth_date", F.to_date("b"))
+    nodes, real = [], linkage.connected_components
+    monkeypatch.setattr(linkage, "connected_components", lambda n, e: nodes.append(n.count()) or real(n, e))
+    got = {(r.source, r.row_idx): (tuple(r["first"]), r.person_rows) for r in linkage.with_person(df).collect()}
+    assert got == {r[:2]: (("a", 0), 21) for r in rows[:21]} | {("b", 1): (("b", 1), 1), ("b", 2): (("b", 2), 1)}
+    assert nodes == [2]

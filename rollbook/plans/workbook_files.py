@@ -63,8 +63,8 @@ def input_columns() -> Column:
     return F.filter(pairs, lambda p: ~text.is_blank(p["label"]))
 
 
-def workbook_roster(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Type the rows below the header of decoded first sheets and look up their villages.
+def workbook_roster(rows: DataFrame, dimension: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Type the rows below the header of decoded first sheets and look up their villages (see ``register.village_tables``).
 
     ``kept`` is true where the village is known or the program also takes visitors from elsewhere.
     """
@@ -94,7 +94,7 @@ def workbook_roster(spark: SparkSession, root: str, rows: DataFrame) -> DataFram
         numeric.extract_height("exam_text").alias("height_cm"),
         "village_text",
     )
-    located = lookup.lookup_hierarchy(typed, "village_text", *register.village_tables(spark, root))
+    located = lookup.lookup_hierarchy(typed, "village_text", dimension, aliases)
     kept = F.col("village_id").isNotNull() | program_of("source").isin(*OPEN_PROGRAMS)
     return located.withColumn("kept", kept).select(*WORKBOOK_ROSTER_COLUMNS)
 
@@ -110,6 +110,6 @@ def clean_workbook_files(spark: SparkSession, root: str, out: str | None = None)
     uploads = read_table(spark, root, "workbook_files")
     decoded = cut_lineage(decode_files(uploads, first_sheet_only=True, with_header=True))
     decoded.where(F.col("error").isNotNull()).select("source", "sheet_idx", "sheet_name", "error").write.mode("overwrite").parquet(f"{out}/unreadable")
-    rows = workbook_roster(spark, root, decoded).withColumn("reject_reason", F.when(~F.col("kept"), F.lit("unresolved_village")))
+    rows = workbook_roster(decoded, *register.village_tables(spark, root)).withColumn("reject_reason", F.when(~F.col("kept"), F.lit("unresolved_village")))
     files.write_checked_rows(rows, out, decoded.where(F.col("error").isNull()))
     return files.read_back(spark, f"{out}/rows", rows).where(F.col("row_idx").isNotNull()).select(*WORKBOOK_ROSTER_COLUMNS)

@@ -95,13 +95,15 @@ def ingest_workbook_files(
 
     A file's source is its path below ``landing``.  ``<out>/clean`` holds the kept rows, ``<out>/rejected`` the others with their reason, and
     ``<out>/unreadable`` each damaged file or sheet once.  The checkpoint records the files of every batch, and a batch repeated after a
-    failure replaces its own folders, so each file counts once.  ``root`` holds the village code lists.
+    failure replaces its own folders, so each file counts once.  ``root`` holds the village code lists, which are prepared once
+    for all batches; a batch types its rows once for all that it writes.
     """
+    villages = [cut_lineage(table) for table in register.village_tables(spark, root)]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         below = F.substring_index("path", f"{landing.rstrip('/').rpartition('/')[2]}/", -1)
         decoded = cut_lineage(decode_files(batch.select(below.alias("source"), "content"), first_sheet_only=True, with_header=True))
-        rows = workbook_files.workbook_roster(spark, root, decoded).drop("input")
+        rows = cut_lineage(workbook_files.workbook_roster(decoded, *villages).drop("input"))
         parts = {
             "clean": rows.where("kept").drop("kept"),
             "rejected": rows.where("not kept").drop("kept").withColumn("reject_reason", F.lit("unresolved_village")),

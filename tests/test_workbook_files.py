@@ -207,6 +207,16 @@ def test_arriving_files_are_cleaned_once_across_restarts(spark, scratch):
     assert [(r.row_idx, r.reject_reason) for r in spark.read.parquet(f"{out}/rejected").collect()] == [(2, "unresolved_village")]
 
 
+def test_code_lists_are_prepared_once_for_all_batches(spark, scratch, monkeypatch):
+    root, calls, real = uploads(spark, f"{scratch}/in", {"unused.xlsx": b""}), [], register.village_tables
+    monkeypatch.setattr(register, "village_tables", lambda *args: calls.append(args) or real(*args))
+    Path(scratch, "landing").mkdir()
+    for i in range(3):
+        Path(scratch, "landing", f"{i}.xlsx").write_bytes(build_xlsx(LABELS, [PERSON]))
+    rows = ingest.ingest_workbook_files(spark, f"{scratch}/landing", root, f"{scratch}/out", f"{scratch}/checkpoint", files_per_trigger=1)
+    assert rows.count() == 3 and len(calls) == 1
+
+
 def test_the_written_district_decides_between_villages_of_one_name(spark):
     schema = "entry_idx long, district_id string, district_name string, village_id string, village_name string"
     entries = [(0, "1", "Satu", "11", " ujung "), (1, "2", "Dua", "21", "Ujung"), (2, "2", "Dua", "22", "UJUNG"), (3, "1", "Satu", "12", "Timur"), (4, "3", "Tiga", "", "Timur")]

@@ -207,6 +207,12 @@ def test_arriving_files_are_cleaned_once_across_restarts(spark, scratch):
     assert [(r.row_idx, r.reject_reason) for r in spark.read.parquet(f"{out}/rejected").collect()] == [(2, "unresolved_village")]
 
 
+def test_whole_numbers_are_taken_as_written(monkeypatch):
+    assert [plain_number(n) for n in ("007", "1E3", "-0", "12.50")] == ["7", "1000", "0", "12.5"]
+    monkeypatch.setattr("rollbook.sources.workbooks.Decimal", None)
+    assert [plain_number(n) for n in ("0", "35", "3501012345678901234")] == ["0", "35", "3501012345678901234"]
+
+
 def test_code_lists_are_prepared_once_for_all_batches(spark, scratch, monkeypatch):
     root, calls, real = uploads(spark, f"{scratch}/in", {"unused.xlsx": b""}), [], register.village_tables
     monkeypatch.setattr(register, "village_tables", lambda *args: calls.append(args) or real(*args))

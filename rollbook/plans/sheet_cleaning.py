@@ -393,7 +393,7 @@ def sheet_roster(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def clean_sheet_rosters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean every roster sheet into ``out`` and return the clean rows.
 
-    Writes, under ``out``: ``rows`` (partitioned by source, replacing only the sources
+    Writes, under ``out``: ``rows`` (replacing only the sources
     of this run; ``reject_reason`` is NULL when the village is known, else
     ``unresolved_village`` for a village cell that matches no village, or
     ``no_village`` when the program has no default), ``skipped_sheets``

@@ -30,6 +30,18 @@ def test_a_source_that_changes_sides_leaves_no_old_row(spark, scratch):
     assert counts == {"a": (2, 2, 0), "b": (1, 1, 0), "c d%/é": (1, 0, 1)}
 
 
+def test_files_of_a_cleaning_run_do_not_grow_with_its_sources(spark, scratch):
+    rows = spark.range(3000).select(
+        F.concat(F.lit("file "), F.col("id") % 600).alias("source"), F.floor(F.col("id") / 600).alias("row_idx"), F.lit(None).cast("string").alias("reject_reason")
+    )
+    files.write_checked_rows(rows, scratch)
+    some = rows.where("source < 'file 3' and row_idx < 2")
+    clean = files.write_checked_rows(some, scratch, some)
+    want = rows.where("source >= 'file 3' or row_idx < 2").select("source", "row_idx")
+    assert want.exceptAll(clean).isEmpty() and clean.exceptAll(want).isEmpty()
+    assert len(glob.glob(f"{scratch}/rows/**/*.parquet", recursive=True)) < 300
+
+
 def test_sent_records_leave_the_outbox(spark, small_dir, scratch):
     out, progress = f"{scratch}/outbox", f"{scratch}/progress"
     before = sending.build_outbox(spark, small_dir, out)

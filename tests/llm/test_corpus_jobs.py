@@ -91,6 +91,19 @@ def test_passages_that_share_a_sentence(spark, common_first):
     assert pairs == {(2 * k, 2 * k + 1) for k in range(100)}
 
 
+def test_no_text_of_a_common_key_is_passed_over():
+    """Of 300 texts with one key, every two that agree at three places around it are compared, or one that agrees there too is."""
+    near = np.random.default_rng(5).integers(0, 6, (300, 8)).astype(np.uint8)
+    rows = [(1, int(n), 1000 + text, text, 0) for text, n in enumerate(near.view(np.int64).ravel())]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=passages.WINDOW)
+    met = {(r[x] - 1000, r[y] - 1000) for out in passages.partners(iter([batch])) for r in out.to_pylist() for x, y in (("a", "b"), ("b", "a"))}
+    for one in range(300):
+        others = near[[two for two in range(300) if (one, two) in met]] == near[one]
+        for two in range(one):
+            same = near[one] == near[two]
+            assert same.sum() < 3 or (others | ~same).all(axis=1).any()
+
+
 def test_windows_of_a_key_in_several_batches():
     """However its rows are dealt into batches, a key's windows meet the least text and the first one with the same surroundings."""
     rows = [(1, near, text, 10 * text, 0) for near in range(4) for text in range(near, 40, 4)] + [(2, 0, 7, 1, 0), (3, 0, 8, 1, 0)]

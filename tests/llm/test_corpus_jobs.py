@@ -91,6 +91,19 @@ def test_passages_that_share_a_sentence(spark, common_first):
     assert pairs == {(2 * k, 2 * k + 1) for k in range(100)}
 
 
+def test_passages_that_hardly_exceed_a_common_text(spark):
+    """50 pairs share 52 words each; 46 of these, too few for a passage, stand in all 100 texts, so that nothing around a window tells the pairs apart."""
+    common, rows = words(1000, 46), []
+    for k in range(50):
+        own = words(2000 + k, 6)
+        passage = [*common, *own] if k % 2 else [*own, *common]
+        rows += [(2 * k + i, " ".join([*words(3000 + 2 * k + i, 60), *passage, *words(4000 + 2 * k + i, 60)])) for i in (0, 1)]
+    found, texts = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    ids = {r.text_key: r.first_id for r in texts.collect()}
+    pairs = sorted((*sorted((ids[r.text_key], ids[r.kept_key])), r.start_word, r.n_words) for r in found.collect())
+    assert pairs == [(2 * k, 2 * k + 1, 60, 52) for k in range(50)]
+
+
 def test_no_text_of_a_common_key_is_passed_over():
     """Of 300 texts with one key, every two that agree at three places around it are compared, or one that agrees there too is."""
     near = np.random.default_rng(5).integers(0, 6, (300, 8)).astype(np.uint8)

upsert_clean_roster: a merge reads only the sources that it updates

Symptom: Every merge read the whole stored roster, staged the new rows together with the kept ones and read that copy twice, and each load worked out the village tables again.
Evidence: 955,413 rows read for a register of 141,417 rows. The merges read all 116,039 rows stored by earlier loads to keep 853 of them, and the staged copies were read twice.
Fix: Folders of other sources are skipped at run time, only the kept rows are staged, and the village tables are worked out once for all loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3939 -> 3393 s, shuffle 5.44 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.95 GB, longest task 77 -> 73 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 16614 -> 15468 s, shuffle 33.56 -> 33.40 GB, spill 0.00 -> 0.00 GB, read 30.25 -> 17.68 GB, longest task 100 -> 116 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3795 -> 3576 s, shuffle 5.52 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.95 GB, longest task 60 -> 82 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -126,7 +126,19 @@ def village_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return dim, aliases
 
 
-def canonical_roster(spark: SparkSession, root: str, register: DataFrame | None = None, by_source: bool = False) -> DataFrame:
+def stored_village_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """``village_tables`` worked out once, for a run that cleans several loads."""
+    dim, aliases = village_tables(spark, root)
+    return cut_lineage(dim), cut_lineage(aliases)
+
+
+def canonical_roster(
+    spark: SparkSession,
+    root: str,
+    register: DataFrame | None = None,
+    by_source: bool = False,
+    villages: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Every data line typed and looked up; ``village_id`` is NULL when the village is unknown.
 
     With ``by_source`` the rows come out as ``files.clustered`` would arrange them. The raw rows are arranged, which
@@ -134,7 +146,7 @@ def canonical_roster(spark: SparkSession, root: str, register: DataFrame | None
     """
     reg = read_table(spark, root, "visit_register") if register is None else register
     reg = files.clustered(reg) if by_source else reg
-    dim, aliases = village_tables(spark, root)
+    dim, aliases = villages or village_tables(spark, root)
     typed = typed_fields(data_lines(reg))
     return lookup.lookup_hierarchy(typed, "village_raw", dim, aliases).select(*ROSTER_COLUMNS)
 

@@ -152,3 +152,32 @@ def test_merged_rows_are_staged_without_a_folder_per_source(spark, small_dir, sc
     staged = glob.glob(f"{shared_dir(spark).removeprefix('file:')}/rollbook/merge_stage-*/*")
     assert staged and not [path for path in staged if "source=" in path]
     assert spark.read.parquet(scratch).count() == rows.count()
+
+
+def roster_rows(spark, rows):
+    """Made up for the test: stored roster rows (source, row_idx, name) whose other columns are NULL."""
+    short = spark.createDataFrame(rows, "source string, row_idx bigint, name string")
+    return short.select(*[F.col(f.name) if f.name in short.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in exports.ROSTER_SCHEMA.fields])
+
+
+def merged(spark, table, rows):
+    exports.merge_into(spark, table, roster_rows(spark, rows))
+    return sorted((tuple(r) for r in spark.read.schema(exports.ROSTER_SCHEMA).parquet(table).select("source", "row_idx", "name").collect()), key=str)
+
+
+def test_a_merge_reads_only_the_sources_that_it_updates(spark, scratch):
+    merged(spark, scratch, [("a", 0, "old"), ("a", 1, "old"), ("b", 0, "old")])
+    [other] = glob.glob(f"{scratch}/source=b/*.parquet")
+    with open(other, "wb") as f:
+        f.write(b"not a table")  # made up for the test: reading this file would stop the merge
+    exports.merge_into(spark, scratch, roster_rows(spark, [("a", 1, "new"), ("c", 0, "new")]))
+    stored = spark.read.schema(exports.ROSTER_SCHEMA).parquet(scratch).where("source != 'b'")
+    assert {(r.source, r.row_idx, r.name) for r in stored.collect()} == {("a", 0, "old"), ("a", 1, "new"), ("c", 0, "new")}
+    assert glob.glob(f"{scratch}/source=b/*.parquet") == [other]
+
+
+def test_a_merge_keeps_its_treatment_of_missing_keys(spark, scratch):
+    merged(spark, scratch, [("a", 0, "old"), ("a", None, "old"), ("b", 0, None), (None, 0, "old"), (None, 1, "old")])
+    # A row without a number never equals another one, and rows without a source are replaced together.
+    got = merged(spark, scratch, [("a", 0, None), ("a", None, "new"), (None, 1, "new")])
+    assert got == sorted([("a", 0, None), ("a", None, "old"), ("a", None, "new"), ("b", 0, None), (None, 1, "new")], key=str)

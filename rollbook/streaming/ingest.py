@@ -11,6 +11,8 @@ several micro-batches, is stored once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,31 +26,43 @@ from rollbook.streaming.windows import read_stream
 KEY = ["source", "row_idx"]
 
 
-def _existing_keys(spark: SparkSession, table: str, batch_id: int, sources: DataFrame) -> DataFrame | None:
-    """Keys stored by earlier batches, for the sources of this batch only.
+STORED_SOURCES = "source string, batch_id int"
+
+
+def _list_stored_sources(spark: SparkSession, out: str) -> None:
+    """Write ``<out>/sources``, the sources of each stored batch, for a table that has rows but no such list yet."""
+    if read_if_present(spark, f"{out}/sources", STORED_SOURCES) is None:
+        stored = [read_if_present(spark, f"{out}/{name}", STORED_SOURCES) for name in ("clean", "rejected")]
+        if tables := [t for t in stored if t is not None]:
+            reduce(DataFrame.unionByName, tables).distinct().write.partitionBy("batch_id").parquet(f"{out}/sources")
 
-    A batch is stored in a few files whatever the number of its sources, so
-    only two columns of few files are read here.
-    """
-    stored = read_if_present(spark, table, "source string, row_idx bigint, batch_id int")
-    if stored is None:
-        return None
-    earlier = stored.where(F.col("batch_id") < batch_id).select(*KEY)
-    return earlier.join(small_side(sources), "source", "left_semi")
+
+def _existing_keys(spark: SparkSession, table: str, batches: list[int], sources: DataFrame) -> DataFrame:
+    """Keys that ``batches`` stored for ``sources``; the folders of other batches are not read."""
+    stored = spark.read.schema("source string, row_idx bigint, batch_id int").parquet(table)
+    return stored.where(F.col("batch_id").isin(batches)).select(*KEY).join(sources, "source", "left_semi")
 
 
 def merge_batch(spark: SparkSession, root: str, out: str):
-    """The foreachBatch function: clean the batch and append keys not stored before."""
+    """The foreachBatch function: clean the batch and append keys not stored before.
+
+    ``<out>/sources`` lists the sources of each batch, so only earlier batches with a source of this one are searched for its keys.
+    """
+    villages = register.stored_village_tables(spark, root)
+    _list_stored_sources(spark, out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        roster = register.canonical_roster(spark, root, register=batch).persist()
+        roster = register.canonical_roster(spark, root, register=batch, villages=villages).persist()
         try:
-            sources = roster.select("source").distinct()
+            roster.select("source").distinct().write.mode("overwrite").parquet(f"{out}/sources/batch_id={batch_id}")
+            listed = spark.read.schema(STORED_SOURCES).parquet(f"{out}/sources")
+            sources = small_side(listed.where(F.col("batch_id") == batch_id).select("source"))
+            earlier = listed.where(F.col("batch_id") < batch_id).join(sources, "source", "left_semi")
+            batches = [r.batch_id for r in earlier.select("batch_id").distinct().collect()]
             kept, rejected = register.split_resolved(roster)
             for name, part in (("clean", kept), ("rejected", rejected)):
                 table = f"{out}/{name}"
-                seen = _existing_keys(spark, table, batch_id, sources)
-                new = part if seen is None else part.join(seen, KEY, "left_anti")
+                new = part.join(_existing_keys(spark, table, batches, sources), KEY, "left_anti") if batches else part
                 new.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
         finally:
             roster.unpersist()

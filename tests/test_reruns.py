@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,3 +182,36 @@ def test_a_merge_keeps_its_treatment_of_missing_keys(spark, scratch):
     # A row without a number never equals another one, and rows without a source are replaced together.
     got = merged(spark, scratch, [("a", 0, None), ("a", None, "new"), (None, 1, "new")])
     assert got == sorted([("a", 0, None), ("a", None, "old"), ("a", None, "new"), ("b", 0, None), (None, 1, "new")], key=str)
+
+
+def test_an_ingested_batch_reads_only_earlier_ones_with_its_sources(spark, small_dir, scratch):
+    rows, clean = read_table(spark, small_dir, "visit_register"), register.clean_roster(spark, small_dir)
+    first, second = [r.source for r in clean.groupBy("source").count().orderBy(F.desc("count"), "source").limit(2).collect()]
+    process = ingest.merge_batch(spark, small_dir, scratch)
+    process(rows.where(F.col("source") == first), 0)
+    process(rows.where((F.col("source") == second) & (F.col("row_idx") < 9)), 1)
+    for path in glob.glob(f"{scratch}/clean/batch_id=0/*.parquet") + glob.glob(f"{scratch}/rejected/batch_id=0/*.parquet"):
+        with open(path, "wb") as f:
+            f.write(b"not a table")  # made up for the test: reading this file would stop the batch
+    process(rows.where(F.col("source") == second), 2)
+    stored = spark.read.parquet(*[f"{scratch}/clean/batch_id={i}" for i in (1, 2)]).select("source", "row_idx")
+    want = clean.where(F.col("source") == second).select("source", "row_idx")
+    assert stored.count() == want.count() and want.exceptAll(stored).isEmpty()
+
+
+def ingest_register(spark, small_dir, scratch, rows, out="out"):
+    """Land ``rows`` as one more file and take in what is new; the rows stored so far."""
+    rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    clean = ingest.ingest_roster_files(spark, f"{scratch}/landing", small_dir, f"{scratch}/{out}", f"{scratch}/ck")
+    return clean.select("source", "row_idx")
+
+
+def test_rows_stored_without_a_list_of_sources_are_not_stored_again(spark, small_dir, scratch):
+    rows = read_table(spark, small_dir, "visit_register")
+    n = ingest_register(spark, small_dir, scratch, rows.where("row_idx < 20")).count()
+    shutil.copytree(f"{scratch}/out", f"{scratch}/older", ignore=shutil.ignore_patterns("sources"))
+    got = ingest_register(spark, small_dir, scratch, rows, "older")
+    want = register.clean_roster(spark, small_dir).select("source", "row_idx")
+    assert 0 < n < got.count() and want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+    rejected = spark.read.parquet(f"{scratch}/older/rejected").select("source", "row_idx")
+    assert 0 < rejected.count() == rejected.distinct().count()

encode_form_bodies: records move only the columns that they carry

Symptom: Numbering the rows of each source moved the whole register twice, with addresses, notes and phone numbers that no record holds.
Evidence: 44 MB shuffled for a register of 141,417 rows; 36 MB of it were two copies of all its columns, one of them only to count rows.
Fix: Repeated rows are found by the columns in use and a hash of the whole row, so rows that differ elsewhere still count apart. The counts move only the key, the village name and that hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 924 -> 1027 s, shuffle 4.86 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 5701 -> 3800 s, shuffle 27.66 -> 17.30 GB, spill 19.30 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 62 -> 27 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 967 -> 859 s, shuffle 4.88 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -86,29 +86,59 @@ def data_lines(register: DataFrame, columns: list[str] | None = None) -> DataFra
     return lines.distinct()
 
 
-def typed_fields(df: DataFrame) -> DataFrame:
-    """Type and normalise every raw field of register rows (no lookups)."""
-    return df.select(
-        "source",
-        "program",
-        "row_idx",
-        text.blank_to_null("serial_no").alias("serial_no"),
-        text.national_id("nik").alias("national_id"),
-        text.normalize_name("patient_name", tokens=("NAN",)).alias("name"),
-        text.sex_code("sex_text").alias("sex_code"),
-        numeric.first_integer("age_text").alias("age_years"),
-        dates.parse_birth_date("birth_date_text").alias("birth_date"),
-        dates.parse_visit_date("visit_date_text").alias("visit_date"),
-        text.blank_to_null(text.scrub_control("address")).alias("address"),
-        text.blank_to_null("insurance_no").alias("insurance_no"),
-        text.clean_phone("phone_text").alias("phone"),
-        numeric.extract_weight("exam_text").alias("weight_kg"),
-        numeric.extract_height("exam_text").alias("height_cm"),
-        combined_notes("notes_text", "exam_text").alias("notes"),
-        F.col("village_text").alias("village_raw"),
-        F.col("district_text").alias("district_raw"),
-        "loaded_at",
-    )
+def with_row_hash(register: DataFrame) -> DataFrame:
+    """Add ``row_hash``, which tells apart rows that differ in any column, for use in place of the columns themselves."""
+    columns = register.columns
+    # The hash passes over NULLs, so it also takes in which columns are NULL.
+    return register.withColumn("row_hash", F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns])))
+
+
+# The raw columns that each typed field is read from.
+FIELD_TEXTS = {
+    "program": ["program"],
+    "serial_no": ["serial_no"],
+    "national_id": ["nik"],
+    "name": ["patient_name"],
+    "sex_code": ["sex_text"],
+    "age_years": ["age_text"],
+    "birth_date": ["birth_date_text"],
+    "visit_date": ["visit_date_text"],
+    "address": ["address"],
+    "insurance_no": ["insurance_no"],
+    "phone": ["phone_text"],
+    "weight_kg": ["exam_text"],
+    "height_cm": ["exam_text"],
+    "notes": ["notes_text", "exam_text"],
+    "village_raw": ["village_text"],
+    "district_raw": ["district_text"],
+    "loaded_at": ["loaded_at"],
+}
+
+
+def typed_fields(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Type and normalise every raw field of register rows, or only ``fields`` besides the key (no lookups)."""
+    typed = {
+        "source": F.col("source"),
+        "program": F.col("program"),
+        "row_idx": F.col("row_idx"),
+        "serial_no": text.blank_to_null("serial_no"),
+        "national_id": text.national_id("nik"),
+        "name": text.normalize_name("patient_name", tokens=("NAN",)),
+        "sex_code": text.sex_code("sex_text"),
+        "age_years": numeric.first_integer("age_text"),
+        "birth_date": dates.parse_birth_date("birth_date_text"),
+        "visit_date": dates.parse_visit_date("visit_date_text"),
+        "address": text.blank_to_null(text.scrub_control("address")),
+        "insurance_no": text.blank_to_null("insurance_no"),
+        "phone": text.clean_phone("phone_text"),
+        "weight_kg": numeric.extract_weight("exam_text"),
+        "height_cm": numeric.extract_height("exam_text"),
+        "notes": combined_notes("notes_text", "exam_text"),
+        "village_raw": F.col("village_text"),
+        "district_raw": F.col("district_text"),
+        "loaded_at": F.col("loaded_at"),
+    }
+    return df.select(*[value.alias(name) for name, value in typed.items() if fields is None or name in [*KEY, *fields]])
 
 
 def combined_notes(notes_col: str, exam_col: str) -> F.Column:
@@ -138,17 +168,26 @@ def canonical_roster(
     register: DataFrame | None = None,
     by_source: bool = False,
     villages: tuple[DataFrame, DataFrame] | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Every data line typed and looked up; ``village_id`` is NULL when the village is unknown.
 
+    With ``fields`` only these typed fields, the key and the village columns are worked out, and only what they are read from is moved.
+
     With ``by_source`` the rows come out as ``files.clustered`` would arrange them. The raw rows are arranged, which
     also serves to find repeated ones, so no row is typed twice or moved again for a write by source.
     """
     reg = read_table(spark, root, "visit_register") if register is None else register
     reg = files.clustered(reg) if by_source else reg
     dim, aliases = villages or village_tables(spark, root)
-    typed = typed_fields(data_lines(reg))
-    return lookup.lookup_hierarchy(typed, "village_raw", dim, aliases).select(*ROSTER_COLUMNS)
+    if fields is None:
+        lines = data_lines(reg)
+    else:
+        fields = [*dict.fromkeys([*fields, "village_raw"])]
+        texts = dict.fromkeys(c for f in fields for c in FIELD_TEXTS[f])
+        lines = data_lines(with_row_hash(reg), [*texts, "row_hash"])
+    found = lookup.lookup_hierarchy(typed_fields(lines, fields), "village_raw", dim, aliases)
+    return found.select(*[c for c in ROSTER_COLUMNS if c in found.columns])
 
 
 def split_resolved(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,14 +199,15 @@ def split_resolved(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def clean_roster(spark: SparkSession, root: str, by_source: bool = False) -> DataFrame:
-    """The clean roster: data lines whose village resolves, in the canonical schema."""
-    return split_resolved(canonical_roster(spark, root, by_source=by_source))[0]
+def clean_roster(spark: SparkSession, root: str, by_source: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """The clean roster: data lines whose village resolves, in the canonical schema (see ``canonical_roster`` for ``fields``)."""
+    return split_resolved(canonical_roster(spark, root, by_source=by_source, fields=fields))[0]
 
 
-def numbered_clean_roster(spark: SparkSession, root: str) -> DataFrame:
+def numbered_clean_roster(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
     """The clean roster with each source's gap-free ``ordinal`` in row order."""
-    return dense_ordinal(clean_roster(spark, root), "source", "row_idx")
+    keys = clean_roster(spark, root, fields=[]).select(*KEY)
+    return dense_ordinal(clean_roster(spark, root, fields=fields), "source", "row_idx", keys=keys)
 
 
 def numbered_clean_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -215,3 +215,28 @@ def test_rows_stored_without_a_list_of_sources_are_not_stored_again(spark, small
     assert 0 < n < got.count() and want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
     rejected = spark.read.parquet(f"{scratch}/older/rejected").select("source", "row_idx")
     assert 0 < rejected.count() == rejected.distinct().count()
+
+
+def test_form_bodies_move_only_the_columns_that_they_carry(spark, small_dir):
+    plan = sending.encode_form_bodies(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [line for line in grouped if "address#" in line or "phone_text#" in line]
+
+
+def test_rows_that_differ_in_columns_left_out_are_numbered_apart(spark, small_dir, scratch):
+    rows = read_table(spark, small_dir, "visit_register")
+    known = register.clean_roster(spark, small_dir).select("source", "row_idx").orderBy("source", "row_idx").limit(1)
+    one = rows.join(known, register.KEY).select(*rows.columns).distinct().withColumn("source", F.lit("a"))
+    none = F.lit(None).cast("string")
+    # Made up for the test: one row twice, its key again with other texts, a text that moved to the next column, and a row without a source.
+    other = one.withColumns({"address": F.lit("x"), "insurance_no": none})
+    moved = one.withColumns({"address": none, "insurance_no": F.lit("x")})
+    later = one.withColumn("row_idx", F.lit(100_000).cast("bigint"))
+    nowhere = one.withColumn("source", none)
+    made = [one, one, other, moved, later, nowhere]
+    for part in made:
+        part.write.mode("append").parquet(table_path(scratch, "visit_register"))
+    for name in ("village_codes", "village_aliases", "program_config"):
+        shutil.copy(table_path(small_dir, name), scratch)
+    got = [(r.source, r.ordinal) for r in sending.encode_form_bodies(spark, scratch).collect()]
+    assert sorted(got, key=str) == [("a", 0), ("a", 1), ("a", 2), ("a", 3), (None, None)]
